@@ -82,6 +82,21 @@ class Layers:
             got = self.store("scored", df)
         return got
 
+    def parameters(self) -> DataFrame:
+        """The fitted medians and cut-offs of the active scorecard as a
+        stored one-row table, with the row and scored-row counts."""
+        got = self.stored("scoring_parameters")
+        if got is None:
+            scored = self.scored()
+            counts = scored.agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
+                                F.count("risk_score").cast("long").alias("n_scored"))
+            fitted = self.spark.createDataFrame(
+                [(self.active_card().scorecard, self.medians.get("ext_source_2"), self.medians.get("ext_source_3"),
+                  self.cutoffs.low, self.cutoffs.high)],
+                "scorecard string, median_ext2 double, median_ext3 double, p_low double, p_high double")
+            got = self.store("scoring_parameters", fitted.crossJoin(counts))
+        return got
+
     def star(self) -> star_ops.Star:
         if self.stored("fact") is None:
             keyed = star_ops.key_scored_rows(self.scored())
