@@ -46,6 +46,7 @@ class Layers:
     medians: dict | None = None
     card: Scorecard | None = None
     cutoffs: Cutoffs | None = None
+    source: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
@@ -60,6 +61,9 @@ class Layers:
 
     # ---- layers ---------------------------------------------------------
     def applications(self) -> DataFrame:
+        """The Bronze rows: the given source, else the application table."""
+        if self.source is not None:
+            return self.source
         return read_table(self.spark, self.data_dir, "loan_applications")
 
     def silver(self) -> DataFrame:
@@ -123,9 +127,11 @@ def layers(spark: SparkSession, data_dir: str) -> Layers:
     return got
 
 
-def fresh_layers(spark: SparkSession, data_dir: str) -> Layers:
-    """Layers built from scratch, not shared with other jobs."""
-    return Layers(spark, data_dir, new_work_dir(spark, "layers"))
+def fresh_layers(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> Layers:
+    """Layers built from scratch, not shared with other jobs; ``source``
+    replaces the application table as Bronze input (the scorecards still
+    come from ``data_dir``)."""
+    return Layers(spark, data_dir, new_work_dir(spark, "layers"), source=source)
 
 
 def fact_star_view(star: star_ops.Star) -> DataFrame:

@@ -26,3 +26,46 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class VersionedTable:
+    """A table kept as numbered Parquet versions under one folder.
+
+    A new state is written beside the old one as ``version=<n+1>`` and
+    becomes current once its write has committed; readers always take the
+    highest committed version. So a merge never overwrites the files it is
+    reading, and a job that stops mid-write leaves the previous state
+    current. The versions are found from the file listing of the folder
+    (no data is read).
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def versions(self) -> list[int]:
+        try:
+            files = self.spark.read.parquet(self.root).inputFiles()
+        except Exception as exc:  # an empty or missing folder has no versions
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return []
+            raise
+        found = set()
+        for f in files:
+            for part in f.split("/"):
+                if part.startswith("version="):
+                    found.add(int(part[len("version="):]))
+        return sorted(found)
+
+    def current(self) -> DataFrame | None:
+        vs = self.versions()
+        if not vs:
+            return None
+        return self.spark.read.parquet(f"{self.root}/version={vs[-1]}")
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return the stored rows."""
+        vs = self.versions()
+        path = f"{self.root}/version={(vs[-1] + 1) if vs else 0}"
+        df.write.mode("error").parquet(path)
+        return self.spark.read.parquet(path)
