@@ -42,16 +42,26 @@ class Scorecard:
     band_p_low: float = 0.33
     band_p_high: float = 0.67
 
-    def score(self, dti="debt_to_income_ratio", years="employment_years",
-              ext2="ext_source_2", ext3="ext_source_3", flag="is_employment_anomaly") -> Column:
-        """The risk score as one arithmetic expression."""
+    def terms(self, dti="debt_to_income_ratio", years="employment_years",
+              ext2="ext_source_2", ext3="ext_source_3", flag="is_employment_anomaly") -> list[tuple[str, Column]]:
+        """The five unweighted terms, in the order they are added."""
         lev = F.coalesce(col(dti), F.lit(float(self.leverage_if_null)))
         ten = tenure_points(years, self.tenure_null_points, self.tenure_lt1_points, self.tenure_lt3_points)
-        return (lev * F.lit(float(self.w_leverage))
-                + ten * F.lit(float(self.w_tenure))
-                + (F.lit(1.0) - col(ext2)) * F.lit(float(self.w_ext2))
-                + (F.lit(1.0) - col(ext3)) * F.lit(float(self.w_ext3))
-                + col(flag) * F.lit(float(self.w_anomaly)))
+        return [("leverage", lev), ("tenure", ten), ("ext2_shortfall", F.lit(1.0) - col(ext2)),
+                ("ext3_shortfall", F.lit(1.0) - col(ext3)), ("anomaly", col(flag))]
+
+    def weights(self) -> list[float]:
+        """The weights of :meth:`terms`, in the same order."""
+        return [float(self.w_leverage), float(self.w_tenure), float(self.w_ext2), float(self.w_ext3),
+                float(self.w_anomaly)]
+
+    def score(self, **columns) -> Column:
+        """The risk score as one arithmetic expression."""
+        total = None
+        for (_, term), w in zip(self.terms(**columns), self.weights()):
+            part = term * F.lit(w)
+            total = part if total is None else total + part
+        return total
 
     def as_dict(self) -> dict:
         return asdict(self)

@@ -358,3 +358,57 @@ def application_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct application months (used by monthly reports)."""
     return _apps(spark, data_dir).select(utc_month("application_ts").alias("month")).distinct()
 
+
+
+VINTAGE_HORIZON_MONTHS = 24
+
+
+def vintage_default_curve(spark: SparkSession, data_dir: str,
+                          horizon: int = VINTAGE_HORIZON_MONTHS) -> DataFrame:
+    """Cumulative default share of each application-month vintage by months
+    on book (0 to ``horizon``).
+
+    An id belongs to every vintage in which it has an application row; its
+    first default is its earliest observed outcome with target 1, and its
+    months on book is the calendar-month distance from the vintage month.
+    The distinct (id, vintage) pairs meet the per-id first defaults in one key
+    join; then one aggregate per vintage counts, for every horizon month at
+    once, the ids defaulted by then, so no (vintage, month) grid is joined.
+    """
+    apps = _apps(spark, data_dir)
+    pairs = apps.select("sk_id_curr", utc_month("application_ts").alias("vintage")).distinct()
+    first_default = (read_table(spark, data_dir, "outcome_updates")
+                     .where(F.col("target") == 1)
+                     .groupBy("sk_id_curr").agg(F.min("observed_at").alias("_first")))
+    j = pairs.join(first_default, "sk_id_curr", "left")
+    obs_month = utc_month("_first")
+    mob = ((F.year(obs_month) * 12 + F.month(obs_month))
+           - (F.year("vintage") * 12 + F.month("vintage")))
+    j = j.select("vintage", mob.alias("_mob"))
+    per_vintage = j.groupBy("vintage").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.array(*[F.count_if(F.col("_mob") <= k) for k in range(horizon + 1)]).alias("_cum"))
+    curve = per_vintage.select("vintage", "applications", F.posexplode("_cum").alias("months_on_book", "_d"))
+    return (curve.select("vintage", F.col("months_on_book").cast("int"),
+                         F.col("applications").cast("long"),
+                         (F.lit(100.0) * F.col("_d") / F.col("applications")).alias("cumulative_default_pct"))
+            .orderBy("vintage", "months_on_book"))
+
+
+VINTAGE_DEFAULT_CURVE_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT sk_id_curr,
+         CAST(date_trunc('month', CAST(timezone('UTC', application_ts) AS DATE)) AS DATE) AS vintage
+  FROM loan_applications
+), first_default AS (
+  SELECT sk_id_curr, min(observed_at) AS first_at FROM outcome_updates WHERE target = 1 GROUP BY sk_id_curr
+), j AS (
+  SELECT p.vintage,
+         (year(CAST(timezone('UTC', f.first_at) AS DATE)) * 12 + month(CAST(timezone('UTC', f.first_at) AS DATE)))
+         - (year(p.vintage) * 12 + month(p.vintage)) AS mob
+  FROM pairs p LEFT JOIN first_default f USING (sk_id_curr)
+), horizon AS (SELECT CAST(range AS INTEGER) AS months_on_book FROM range(0, 25))
+SELECT j.vintage, h.months_on_book, CAST(count(*) AS BIGINT) AS applications,
+       100e0 * count(*) FILTER (WHERE j.mob <= h.months_on_book) / count(*) AS cumulative_default_pct
+FROM j CROSS JOIN horizon h
+GROUP BY j.vintage, h.months_on_book ORDER BY 1, 2"""
