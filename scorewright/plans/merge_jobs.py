@@ -106,16 +106,20 @@ def rescoring_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame
     rescored = fresh_layers(spark, data_dir, source=merged_applications(spark, data_dir)).scored()
     before = (layers(spark, data_dir).scored()
               .groupBy("sk_id_curr")
-              .agg(F.max_by("risk_band", "loaded_at").alias("previous_band")))
+              .agg(F.max_by("risk_band", F.struct("loaded_at", "risk_band")).alias("previous_band")))
     out = rescored.select("sk_id_curr", "risk_score", "risk_band").join(before, "sk_id_curr", "left")
     return out.withColumn("band_changed", ~F.col("risk_band").eqNullSafe(F.col("previous_band")))
 
 
 # Reference SQL of the merges over views named after the input tables.
+# Rows tied on the ordering columns are told apart by the other columns in
+# table order, non-NULL first, as the DataFrame merge does.
+TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in APPLICATION_COLUMNS
+                      if c not in ("sk_id_curr", "loaded_at", "source_file"))
 BASE_APPLICATIONS_CTE = """
 base AS (
   SELECT * FROM loan_applications
-  QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY loaded_at DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY loaded_at DESC, source_file DESC, """ + TIE_ORDER + """) = 1
 ),
 last_correction AS (
   SELECT * FROM (SELECT DISTINCT * FROM application_corrections)
@@ -152,5 +156,6 @@ SELECT n.sk_id_curr, n.risk_score, n.risk_band, p.previous_band,
 FROM (WITH """ + BASE_APPLICATIONS_CTE + "," + SCORED_CTE.replace("FROM loan_applications", "FROM merged") + """
       SELECT sk_id_curr, risk_score, risk_band FROM scored) n
 LEFT JOIN (WITH """ + SCORED_CTE + """
-      SELECT sk_id_curr, arg_max(risk_band, loaded_at) AS previous_band FROM scored GROUP BY sk_id_curr) p
+      SELECT sk_id_curr, risk_band AS previous_band FROM scored
+      QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY loaded_at DESC, risk_band DESC) = 1) p
 USING (sk_id_curr)""")
