@@ -37,10 +37,12 @@ from pyspark.sql import types as T
 
 from scorewright.schemas import APPLICATION_FIELDS
 
-# One field: a quoted field (quotes doubled inside) that ends at a comma or at
-# the end of the line, else everything up to the next comma. Each match
-# starts at the line start or at a comma, so empty fields are kept.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field after its separating comma: a quoted field (quotes doubled
+# inside) that ends at a comma or at the end of the line, else everything up
+# to the next comma. The line is matched with a comma put in front, so every
+# match consumes its own comma and no match is empty; empty fields are kept,
+# a leading one included.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -58,7 +60,7 @@ def clean_line(line: str | Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line as an array of fields, enclosing quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
