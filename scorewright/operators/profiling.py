@@ -24,8 +24,10 @@ def row_count(df: DataFrame, name: str = "total_rows") -> DataFrame:
 
 
 def count_where(df: DataFrame, condition, name: str) -> DataFrame:
-    """Rows satisfying a predicate; 0 on an empty table."""
-    return df.agg(F.count(F.when(condition, F.lit(1))).alias(name))
+    """Rows satisfying a predicate; 0 when none does. The predicate is a
+    filter, so it reaches the Parquet scan and row groups whose statistics
+    exclude it are skipped."""
+    return df.where(condition).agg(F.count(F.lit(1)).alias(name))
 
 
 def default_case_count(df: DataFrame) -> DataFrame:
