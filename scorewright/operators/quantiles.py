@@ -9,12 +9,13 @@ selection by histogram refinement:
    non-null values. The wanted order statistics follow from the count:
    quantile p sits at position p * (n - 1), interpolated linearly between
    ranks floor and floor + 1.
-2. Each further pass scans the values once and, for every unresolved rank,
-   counts the values of its current range in equal-width bins (partial
-   aggregation, so each task ships at most bins rows per rank). The bin that
-   holds the rank becomes the new range, bounded by the bin's actual minimum
-   and maximum, so a range never keeps both of its end values and shrinks on
-   every pass.
+2. Each further pass scans the values once and counts the values of every
+   open window (at first the whole range of a group) in equal-width bins
+   (partial aggregation, so each task ships at most ``bins`` rows per
+   window). The bin that holds a wanted rank becomes a new window, bounded
+   by the bin's actual minimum and maximum, so a window shrinks on every
+   pass; ranks that fall in one bin share its window, and the windows of a
+   group never overlap, so each row meets at most one.
 3. Once a range holds few values, one pass fetches its distinct values with
    their counts and the rank is read off exactly. A range whose minimum equals
    its maximum is resolved at once, so heavy ties cost nothing.
@@ -39,19 +40,16 @@ MAX_GROUPS = 5000
 
 
 @dataclass
-class _Rank:
-    tid: int
+class _Window:
+    """A value range [lo, hi] of one group that holds ``cnt`` values, with
+    ``below`` values of the group under it, and the ranks it must resolve."""
+    wid: int
     group: tuple
-    rank: int
     lo: float
     hi: float
     below: int
     cnt: int
-    value: float | None = None
-
-    @property
-    def resolved(self) -> bool:
-        return self.value is not None
+    ranks: list
 
 
 def _positions(n: int, p: float) -> tuple[int, float]:
@@ -75,115 +73,108 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*[F.col(b) for b in by], v.cast("double").alias("_v"))
     base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    group_schema = [f for f in base.schema.fields if f.name in by]
+    if not by:
+        base = base.withColumn("_g", F.lit(0))
+    keys = by or ["_g"]
+    key_fields = [f for f in base.schema.fields if f.name in keys]
 
-    stats = base.groupBy(*by).agg(F.count("_v").alias("_n"), F.min("_v").alias("_lo"),
-                                  F.max("_v").alias("_hi")).collect()
+    stats = base.groupBy(*keys).agg(F.count("_v").alias("_n"), F.min("_v").alias("_lo"),
+                                    F.max("_v").alias("_hi")).collect()
     if len(stats) > MAX_GROUPS:
         raise ValueError(f"exact_quantiles supports at most {MAX_GROUPS} groups, got {len(stats)}")
 
-    ranks: dict[tuple, _Rank] = {}
+    values: dict[tuple, float] = {}
     plan: dict[tuple, list[tuple[int, float]]] = {}
-    tid = 0
+    windows: list[_Window] = []
     for row in stats:
-        g = tuple(row[b] for b in by)
+        g = tuple(row[k] for k in keys)
         n, lo, hi = row["_n"], row["_lo"], row["_hi"]
         plan[g] = []
+        open_ranks = set()
         for p in probs:
             r0, frac = _positions(n, p)
             plan[g].append((r0, frac))
-            wanted = [r0] + ([r0 + 1] if frac > 0 and r0 + 1 < n else [])
-            for r in wanted:
-                if (g, r) in ranks:
-                    continue
-                st = _Rank(tid, g, r, lo, hi, 0, n)
-                tid += 1
-                if r == 0:
-                    st.value = lo
+            for r in [r0] + ([r0 + 1] if frac > 0 and r0 + 1 < n else []):
+                if r == 0 or lo == hi:
+                    values[(g, r)] = lo
                 elif r == n - 1:
-                    st.value = hi
-                elif lo == hi:
-                    st.value = lo
-                ranks[(g, r)] = st
+                    values[(g, r)] = hi
+                else:
+                    open_ranks.add(r)
+        if open_ranks:
+            windows.append(_Window(len(windows), g, lo, hi, 0, n, sorted(open_ranks)))
 
-    while True:
-        open_ranks = [s for s in ranks.values() if not s.resolved]
-        if not open_ranks:
-            break
-        _refine(base, by, group_schema, open_ranks, bins, fetch_limit)
+    while windows:
+        windows = _refine(base, keys, key_fields, windows, values, bins, fetch_limit)
 
     out: dict[tuple, list[float | None]] = {}
     for g, items in plan.items():
         qs = []
         for r0, frac in items:
-            v0 = ranks[(g, r0)].value
-            if frac > 0 and (g, r0 + 1) in ranks:
-                v1 = ranks[(g, r0 + 1)].value
+            v0 = values[(g, r0)]
+            if frac > 0 and (g, r0 + 1) in values:
+                v1 = values[(g, r0 + 1)]
                 qs.append(v0 + (v1 - v0) * frac)
             else:
                 qs.append(v0)
-        out[g] = qs
+        out[g if by else ()] = qs
     return out
 
 
-def _refine(base: DataFrame, by: list[str], group_schema: list[T.StructField],
-            open_ranks: list[_Rank], bins: int, fetch_limit: int) -> None:
-    """One pass over the values that narrows every open rank."""
+def _refine(base: DataFrame, keys: list[str], key_fields: list[T.StructField], windows: list[_Window],
+            values: dict, bins: int, fetch_limit: int) -> list[_Window]:
+    """One pass over the values: every window either fetches its distinct
+    values with counts (small windows) or counts them in equal-width bins.
+    The windows of a group are disjoint, so a row meets at most one of them;
+    the join is a broadcast hash join on the group with a range condition.
+    Returns the narrower windows still to resolve."""
     spark = base.sparkSession
-    target_t = T.StructType([
-        T.StructField("tid", T.IntegerType()), T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()), T.StructField("fetch", T.BooleanType()),
-    ])
-    per_group: dict[tuple, list] = {}
-    for s in open_ranks:
-        per_group.setdefault(s.group, []).append((s.tid, float(s.lo), float(s.hi), s.cnt <= fetch_limit))
-    key_fields = group_schema if by else [T.StructField("_g", T.IntegerType())]
-    state_schema = T.StructType(list(key_fields) + [T.StructField("_targets", T.ArrayType(target_t))])
-    rows = [(list(g) if by else [0]) + [t] for g, t in per_group.items()]
-    state = spark.createDataFrame(rows, state_schema)
-
-    if by:
-        cond = [base[b].eqNullSafe(state[b]) for b in by]
-        joined = base.join(F.broadcast(state), cond, "inner").select(base["_v"], state["_targets"])
-    else:
-        joined = base.withColumn("_g", F.lit(0)).join(F.broadcast(state), "_g").select("_v", "_targets")
-
+    state_schema = T.StructType(list(key_fields) + [
+        T.StructField("_wid", T.IntegerType()), T.StructField("_wlo", T.DoubleType()),
+        T.StructField("_whi", T.DoubleType()), T.StructField("_fetch", T.BooleanType())])
+    state = spark.createDataFrame(
+        [list(w.group) + [w.wid, float(w.lo), float(w.hi), w.cnt <= fetch_limit] for w in windows], state_schema)
     vv = F.col("_v")
-    t = F.explode(F.filter("_targets", lambda x: (x["lo"] <= vv) & (vv <= x["hi"]))).alias("t")
-    ex = joined.select(vv, t)
-    lo, hi = F.col("t.lo"), F.col("t.hi")
+    cond = [base[k].eqNullSafe(state[k]) for k in keys] + [vv >= state["_wlo"], vv <= state["_whi"]]
+    joined = base.join(F.broadcast(state), cond, "inner").select(vv, "_wid", "_wlo", "_whi", "_fetch")
+    lo, hi = F.col("_wlo"), F.col("_whi")
     # Halving both ends keeps the width finite for values near the double range.
     scaled = (vv / 2 - lo / 2) / (hi / 2 - lo / 2) * F.lit(float(bins))
     bin_idx = F.least(F.greatest(F.floor(scaled), F.lit(0)), F.lit(bins - 1))
-    hist = (ex.select(F.col("t.tid").alias("tid"),
-                      F.when(F.col("t.fetch"), F.lit(-1)).otherwise(bin_idx).cast("long").alias("bin"),
-                      F.when(F.col("t.fetch"), vv).alias("val"), vv)
-            .groupBy("tid", "bin", "val")
-            .agg(F.count("*").alias("n"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))
-            .collect())
-
-    by_tid: dict[int, list] = {}
-    for r in hist:
-        by_tid.setdefault(r["tid"], []).append(r)
-    for s in open_ranks:
-        cells = by_tid.get(s.tid, [])
-        fetch = s.cnt <= fetch_limit
-        cells.sort(key=lambda r: (r["val"] if fetch else r["bin"]))
-        rel = s.rank - s.below
-        cum = 0
-        for c in cells:
-            if cum <= rel < cum + c["n"]:
-                if fetch:
-                    s.value = c["val"]
-                else:
-                    s.below += cum
-                    s.lo, s.hi, s.cnt = c["mn"], c["mx"], c["n"]
-                    if s.lo == s.hi:
-                        s.value = s.lo
-                break
-            cum += c["n"]
-        else:
-            raise RuntimeError("quantile refinement lost its rank; the input changed between passes")
+    cells = (joined.select("_wid",
+                           F.when(F.col("_fetch"), F.lit(-1)).otherwise(bin_idx).cast("long").alias("bin"),
+                           F.when(F.col("_fetch"), vv).alias("val"), vv)
+             .groupBy("_wid", "bin", "val")
+             .agg(F.count("*").alias("n"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))
+             .collect())
+
+    by_wid: dict[int, list] = {}
+    for c in cells:
+        by_wid.setdefault(c["_wid"], []).append(c)
+    narrower: list[_Window] = []
+    next_id = 0
+    for w in windows:
+        fetch = w.cnt <= fetch_limit
+        got = sorted(by_wid.get(w.wid, []), key=lambda c: (c["val"] if fetch else c["bin"]))
+        if sum(c["n"] for c in got) != w.cnt:
+            raise RuntimeError("quantile refinement lost values; the input changed between passes")
+        new: dict[int, _Window] = {}
+        for r in w.ranks:
+            rel = r - w.below
+            cum = 0
+            for i, c in enumerate(got):
+                if cum <= rel < cum + c["n"]:
+                    if fetch or c["mn"] == c["mx"]:
+                        values[(w.group, r)] = c["val"] if fetch else c["mn"]
+                    elif i in new:
+                        new[i].ranks.append(r)
+                    else:
+                        new[i] = _Window(next_id, w.group, c["mn"], c["mx"], w.below + cum, c["n"], [r])
+                        next_id += 1
+                    break
+                cum += c["n"]
+        narrower.extend(new.values())
+    return narrower
 
 
 def quantile_frame(spark, results: dict[tuple, list], by_fields: list[T.StructField],

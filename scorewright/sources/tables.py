@@ -14,6 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with at least as many partitions as the session has task
+    slots, so a stored table is written as enough files for every later
+    scan to use all executors. A plan that already has that many partitions
+    is left as it is (the usual case on large inputs)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None,
                    mode: str = "overwrite") -> DataFrame:
     """Store a layer as Parquet and return the stored rows.
@@ -21,6 +32,8 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     Reading the table back cuts the lineage, so later steps scan compact
     columnar files instead of recomputing the layer.
     """
+    if not partition_by:
+        df = spread(df)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,5 +80,5 @@ class VersionedTable:
         """Write ``df`` as the next version and return the stored rows."""
         vs = self.versions()
         path = f"{self.root}/version={(vs[-1] + 1) if vs else 0}"
-        df.write.mode("error").parquet(path)
+        spread(df).write.mode("error").parquet(path)
         return self.spark.read.parquet(path)
