@@ -23,6 +23,12 @@ def row_count(df: DataFrame, name: str = "total_rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def row_total(df: DataFrame) -> int:
+    """The row count of ``df`` as a number: one aggregate job whose single
+    row reaches the driver, for use as a literal denominator."""
+    return int(df.agg(F.count(F.lit(1))).first()[0])
+
+
 def count_where(df: DataFrame, condition, name: str) -> DataFrame:
     """Rows satisfying a predicate; 0 when none does. The predicate is a
     filter, so it reaches the Parquet scan and row groups whose statistics

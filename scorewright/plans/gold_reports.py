@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.columns import rate_pct
 from scorewright.operators import quality
+from scorewright.operators.profiling import row_total
 from scorewright.operators.star import broadcast_if_small, fact_clustered_write
 from scorewright.plans.layers import fact_star_view, layers
 from scorewright.plans.views_sql import SCORED_CTE
@@ -213,10 +214,10 @@ def portfolio_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
     per = (star.fact.groupBy("loan_type_key")
            .agg(F.count(F.lit(1)).alias("applications"), F.sum("amt_credit").alias("credit_volume")))
-    total = star.fact.agg(F.count(F.lit(1)).alias("_total"))
-    return (per.join(broadcast_if_small(star.dim_loan_type), "loan_type_key").crossJoin(F.broadcast(total))
+    total = row_total(star.fact)
+    return (per.join(broadcast_if_small(star.dim_loan_type), "loan_type_key")
             .select("contract_type", F.col("applications").cast("long"), "credit_volume",
-                    (F.lit(100.0) * F.col("applications") / F.col("_total")).alias("share_pct")))
+                    (F.lit(100.0) * F.col("applications") / F.lit(float(total))).alias("share_pct")))
 
 
 PORTFOLIO_MIX_SQL = ("WITH " + STAR_CTE + """
@@ -336,11 +337,12 @@ def _latest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio default rate against the current portfolio target."""
-    target = _latest_targets(spark, data_dir).where(F.col("segment_type") == "portfolio").select("target_pct")
+    # default_targets is a small fixed table; the current portfolio target is one value.
+    found = _latest_targets(spark, data_dir).where(F.col("segment_type") == "portfolio").select("target_pct").first()
+    target = F.lit(found[0] if found else None).cast("double")
     rate = _kpis(_star(spark, data_dir).fact).select("default_rate_pct")
-    return (rate.crossJoin(target.limit(1))
-            .select("default_rate_pct", "target_pct",
-                    (F.col("default_rate_pct") - F.col("target_pct")).alias("gap_pct")))
+    return rate.select("default_rate_pct", target.alias("target_pct"),
+                       (F.col("default_rate_pct") - target).alias("gap_pct"))
 
 
 DEFAULT_RATE_VS_BENCHMARK_SQL = ("WITH " + STAR_CTE + """,

@@ -93,12 +93,13 @@ class Layers:
         if got is None:
             scored = self.scored()
             counts = scored.agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
-                                F.count("risk_score").cast("long").alias("n_scored"))
+                                F.count("risk_score").cast("long").alias("n_scored")).first()
             fitted = self.spark.createDataFrame(
                 [(self.active_card().scorecard, self.medians.get("ext_source_2"), self.medians.get("ext_source_3"),
-                  self.cutoffs.low, self.cutoffs.high)],
-                "scorecard string, median_ext2 double, median_ext3 double, p_low double, p_high double")
-            got = self.store("scoring_parameters", fitted.crossJoin(counts))
+                  self.cutoffs.low, self.cutoffs.high, counts["n_rows"], counts["n_scored"])],
+                "scorecard string, median_ext2 double, median_ext3 double, p_low double, p_high double, "
+                "n_rows long, n_scored long")
+            got = self.store("scoring_parameters", fitted)
         return got
 
     def star(self) -> star_ops.Star:

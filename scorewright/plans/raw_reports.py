@@ -9,7 +9,7 @@ aggregates with partial (map-side) aggregation; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import MICROS_PER_HOUR, is_missing, lag_micros, utc_month
@@ -163,10 +163,10 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
               .otherwise("over_30d"))
     per = apps.groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("n_rows"),
                                                        F.max(lag).alias("_max_lag"))
-    total = apps.agg(F.count(F.lit(1)).alias("_total"))
-    return (per.crossJoin(total)
+    total = profiling.row_total(apps)
+    return (per
             .select("lag_bucket", F.col("n_rows").cast("long"),
-                    (F.lit(100.0) * F.col("n_rows") / F.col("_total")).alias("share_pct"),
+                    (F.lit(100.0) * F.col("n_rows") / F.lit(float(total))).alias("share_pct"),
                     (F.col("_max_lag").cast("double") / F.lit(float(MICROS_PER_HOUR))).alias("max_lag_hours")))
 
 
@@ -188,14 +188,14 @@ def seller_concentration(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     apps = _apps(spark, data_dir)
     per = apps.groupBy("seller_id").agg(F.count(F.lit(1)).alias("applications"),
                                         F.avg(F.col("target").cast("double")).alias("_rate"))
-    total = apps.agg(F.count(F.lit(1)).alias("_total"))
+    total = profiling.row_total(apps)
     top = per.orderBy(F.col("applications").desc(), F.col("seller_id").asc_nulls_first()).limit(k)
-    from pyspark.sql import Window
+    # The window runs over the k rows of the top-k only.
     w = Window.orderBy(F.col("applications").desc(), F.col("seller_id").asc_nulls_first())
-    return (top.crossJoin(total)
+    return (top
             .select(F.row_number().over(w).cast("int").alias("rank"), "seller_id",
                     F.col("applications").cast("long"),
-                    (F.lit(100.0) * F.col("applications") / F.col("_total")).alias("share_pct"),
+                    (F.lit(100.0) * F.col("applications") / F.lit(float(total))).alias("share_pct"),
                     (F.col("_rate") * F.lit(100.0)).alias("default_rate_pct"))
             .orderBy("rank"))
 
@@ -343,14 +343,14 @@ def approx_seller_heavy_hitters(spark: SparkSession, data_dir: str, min_share_pc
 
     One scan with map-side partial counts per seller (each task holds only the
     sellers it sees and spills if needed), one shuffle of those partial
-    counts, and a broadcast total. The shares are exact, so every seller at or
+    counts, and the total row count as a literal. The shares are exact, so every seller at or
     above the threshold is reported and none below it.
     """
     apps = _apps(spark, data_dir).select("seller_id")
     per = apps.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = apps.agg(F.count(F.lit(1)).alias("_total"))
-    share = F.lit(100.0) * F.col("_n") / F.col("_total")
-    return (per.crossJoin(F.broadcast(total)).select("seller_id", share.alias("est_share_pct"))
+    total = profiling.row_total(apps)
+    share = F.lit(100.0) * F.col("_n") / F.lit(float(total))
+    return (per.select("seller_id", share.alias("est_share_pct"))
             .where(F.col("est_share_pct") >= F.lit(min_share_pct)))
 
 
