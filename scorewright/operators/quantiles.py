@@ -6,17 +6,24 @@ survives a table of billions of scores. The exact path here is a distributed
 selection by histogram refinement:
 
 1. One aggregate gives, per group, the count, minimum and maximum of the
-   non-null values. The wanted order statistics follow from the count:
-   quantile p sits at position p * (n - 1), interpolated linearly between
-   ranks floor and floor + 1.
-2. Each further pass scans the values once and counts the values of every
-   open window (at first the whole range of a group) in equal-width bins
+   non-null values, and Greenwald-Khanna sketch quantiles a little below and
+   above every wanted level. The wanted order statistics follow from the
+   count: quantile p sits at position p * (n - 1), interpolated linearly
+   between ranks floor and floor + 1. The sketch's rank error is at most
+   n / accuracy, so the two sketch values bracket the wanted ranks in a
+   window that holds a small, known share of the values.
+2. The next pass counts the values between the bracket windows (so the
+   values below each window are known) and fetches or bins the values inside
+   them. A bracket that misses its rank falls back to the whole range of the
+   group, so the result is exact whatever the sketch returned.
+3. Each further pass scans the values once and counts the values of every
+   open window in equal-width bins
    (partial aggregation, so each task ships at most ``bins`` rows per
    window). The bin that holds a wanted rank becomes a new window, bounded
    by the bin's actual minimum and maximum, so a window shrinks on every
    pass; ranks that fall in one bin share its window, and the windows of a
    group never overlap, so each row meets at most one.
-3. Once a range holds few values, one pass fetches its distinct values with
+4. Once a range holds few values, one pass fetches its distinct values with
    their counts and the rank is read off exactly. A range whose minimum equals
    its maximum is resolved at once, so heavy ties cost nothing.
 
@@ -36,20 +43,37 @@ from pyspark.sql import types as T
 
 DEFAULT_BINS = 1024
 DEFAULT_FETCH_LIMIT = 4096
+DEFAULT_ACCURACY = 10000
+# Bracket half-width in units of the sketch's rank error (1 / accuracy).
+BRACKET_WIDTH = 3.0
 MAX_GROUPS = 5000
 
 
 @dataclass
-class _Window:
-    """A value range [lo, hi] of one group that holds ``cnt`` values, with
-    ``below`` values of the group under it, and the ranks it must resolve."""
+class _Segment:
+    """A value range of one group. A ``window`` holds wanted ranks; a
+    ``gap`` lies between the bracket windows of a group and is only counted,
+    so that the values below each window are known. ``below`` and ``cnt``
+    are None until a pass has counted the segment; ``est`` bounds ``cnt``
+    meanwhile."""
     wid: int
     group: tuple
     lo: float
     hi: float
-    below: int
-    cnt: int
+    lo_open: bool
+    hi_open: bool
+    kind: str
     ranks: list
+    below: int | None = None
+    cnt: int | None = None
+    est: int | None = None
+
+    def mode(self, fetch_limit: int) -> int:
+        """0: count only, 1: fetch distinct values, 2: equal-width bins."""
+        if self.kind == "gap":
+            return 0
+        size = self.cnt if self.cnt is not None else self.est
+        return 1 if size <= fetch_limit or self.lo == self.hi else 2
 
 
 def _positions(n: int, p: float) -> tuple[int, float]:
@@ -58,9 +82,41 @@ def _positions(n: int, p: float) -> tuple[int, float]:
     return r0, pos - r0
 
 
+def _bracket_segments(g: tuple, n: int, lo: float, hi: float, wanted: dict[float, list[int]],
+                      approx: dict[float, float], delta: float, accuracy: int, first_id: int) -> list[_Segment]:
+    """Bracket windows around the wanted ranks of a group, from sketch
+    quantiles at p - delta and p + delta, merged where they overlap, plus
+    the gaps that cover the rest of [lo, hi] so that every value of the group
+    lies in exactly one segment."""
+    spans = []
+    for p, ranks in wanted.items():
+        a, b = approx[max(0.0, p - delta)], approx[min(1.0, p + delta)]
+        spans.append([min(a, b), max(a, b), list(ranks)])
+    spans.sort(key=lambda x: x[0])
+    merged: list[list] = []
+    for sp in spans:
+        if merged and sp[0] <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], sp[1])
+            merged[-1][2].extend(sp[2])
+        else:
+            merged.append(sp)
+    est = int(math.ceil((2 * delta + 4.0 / accuracy) * n)) + 2
+    segs: list[_Segment] = []
+    prev_hi, prev_open = lo, False
+    for wlo, whi, ranks in merged:
+        segs.append(_Segment(0, g, prev_hi, wlo, prev_open, True, "gap", []))
+        segs.append(_Segment(0, g, wlo, whi, False, False, "window", sorted(set(ranks)), est=est))
+        prev_hi, prev_open = whi, True
+    segs.append(_Segment(0, g, prev_hi, hi, prev_open, False, "gap", []))
+    for i, sg in enumerate(segs):
+        sg.wid = first_id + i
+    return segs
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
                     by: list[str] | None = None, bins: int = DEFAULT_BINS,
-                    fetch_limit: int = DEFAULT_FETCH_LIMIT) -> dict[tuple, list[float | None]]:
+                    fetch_limit: int = DEFAULT_FETCH_LIMIT,
+                    accuracy: int = DEFAULT_ACCURACY) -> dict[tuple, list[float | None]]:
     """Exact interpolated quantiles of ``value`` per group.
 
     Quantile p is the value at position p * (n - 1) of the ascending non-null
@@ -78,19 +134,24 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
     keys = by or ["_g"]
     key_fields = [f for f in base.schema.fields if f.name in keys]
 
+    delta = BRACKET_WIDTH / accuracy
+    levels = sorted({min(1.0, max(0.0, x)) for p in probs for x in (p - delta, p + delta)})
     stats = base.groupBy(*keys).agg(F.count("_v").alias("_n"), F.min("_v").alias("_lo"),
-                                    F.max("_v").alias("_hi")).collect()
+                                    F.max("_v").alias("_hi"),
+                                    F.percentile_approx("_v", levels, accuracy).alias("_approx")).collect()
     if len(stats) > MAX_GROUPS:
         raise ValueError(f"exact_quantiles supports at most {MAX_GROUPS} groups, got {len(stats)}")
 
     values: dict[tuple, float] = {}
     plan: dict[tuple, list[tuple[int, float]]] = {}
-    windows: list[_Window] = []
+    ranges: dict[tuple, tuple[int, float, float]] = {}
+    segments: list[_Segment] = []
     for row in stats:
         g = tuple(row[k] for k in keys)
         n, lo, hi = row["_n"], row["_lo"], row["_hi"]
+        ranges[g] = (n, lo, hi)
         plan[g] = []
-        open_ranks = set()
+        wanted: dict[float, list[int]] = {}
         for p in probs:
             r0, frac = _positions(n, p)
             plan[g].append((r0, frac))
@@ -100,12 +161,13 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
                 elif r == n - 1:
                     values[(g, r)] = hi
                 else:
-                    open_ranks.add(r)
-        if open_ranks:
-            windows.append(_Window(len(windows), g, lo, hi, 0, n, sorted(open_ranks)))
+                    wanted.setdefault(p, []).append(r)
+        if wanted:
+            approx = dict(zip(levels, row["_approx"]))
+            segments.extend(_bracket_segments(g, n, lo, hi, wanted, approx, delta, accuracy, len(segments)))
 
-    while windows:
-        windows = _refine(base, keys, key_fields, windows, values, bins, fetch_limit)
+    while segments:
+        segments = _refine(base, keys, key_fields, segments, values, ranges, bins, fetch_limit)
 
     out: dict[tuple, list[float | None]] = {}
     for g, items in plan.items():
@@ -121,29 +183,34 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
     return out
 
 
-def _refine(base: DataFrame, keys: list[str], key_fields: list[T.StructField], windows: list[_Window],
-            values: dict, bins: int, fetch_limit: int) -> list[_Window]:
-    """One pass over the values: every window either fetches its distinct
-    values with counts (small windows) or counts them in equal-width bins.
-    The windows of a group are disjoint, so a row meets at most one of them;
-    the join is a broadcast hash join on the group with a range condition.
-    Returns the narrower windows still to resolve."""
+def _refine(base: DataFrame, keys: list[str], key_fields: list[T.StructField], segments: list[_Segment],
+            values: dict, ranges: dict, bins: int, fetch_limit: int) -> list[_Segment]:
+    """One pass over the values. Gaps are counted; a window either fetches
+    its distinct values with counts (small windows) or counts them in
+    equal-width bins. The segments of a group are disjoint, so a row meets
+    at most one of them; the join is a broadcast hash join on the group with
+    a range condition. Returns the narrower windows still to resolve."""
     spark = base.sparkSession
     state_schema = T.StructType(list(key_fields) + [
         T.StructField("_wid", T.IntegerType()), T.StructField("_wlo", T.DoubleType()),
-        T.StructField("_whi", T.DoubleType()), T.StructField("_fetch", T.BooleanType())])
+        T.StructField("_whi", T.DoubleType()), T.StructField("_lo_open", T.BooleanType()),
+        T.StructField("_hi_open", T.BooleanType()), T.StructField("_mode", T.IntegerType())])
     state = spark.createDataFrame(
-        [list(w.group) + [w.wid, float(w.lo), float(w.hi), w.cnt <= fetch_limit] for w in windows], state_schema)
+        [list(sg.group) + [sg.wid, float(sg.lo), float(sg.hi), sg.lo_open, sg.hi_open, sg.mode(fetch_limit)]
+         for sg in segments], state_schema)
     vv = F.col("_v")
-    cond = [base[k].eqNullSafe(state[k]) for k in keys] + [vv >= state["_wlo"], vv <= state["_whi"]]
-    joined = base.join(F.broadcast(state), cond, "inner").select(vv, "_wid", "_wlo", "_whi", "_fetch")
-    lo, hi = F.col("_wlo"), F.col("_whi")
+    above_lo = F.when(state["_lo_open"], vv > state["_wlo"]).otherwise(vv >= state["_wlo"])
+    below_hi = F.when(state["_hi_open"], vv < state["_whi"]).otherwise(vv <= state["_whi"])
+    cond = [base[k].eqNullSafe(state[k]) for k in keys] + [above_lo, below_hi]
+    joined = base.join(F.broadcast(state), cond, "inner").select(vv, "_wid", "_wlo", "_whi", "_mode")
+    lo, hi, mode = F.col("_wlo"), F.col("_whi"), F.col("_mode")
     # Halving both ends keeps the width finite for values near the double range.
     scaled = (vv / 2 - lo / 2) / (hi / 2 - lo / 2) * F.lit(float(bins))
     bin_idx = F.least(F.greatest(F.floor(scaled), F.lit(0)), F.lit(bins - 1))
     cells = (joined.select("_wid",
-                           F.when(F.col("_fetch"), F.lit(-1)).otherwise(bin_idx).cast("long").alias("bin"),
-                           F.when(F.col("_fetch"), vv).alias("val"), vv)
+                           F.when(mode == 2, bin_idx).when(mode == 1, F.lit(-1)).otherwise(F.lit(-2))
+                           .cast("long").alias("bin"),
+                           F.when(mode == 1, vv).alias("val"), vv)
              .groupBy("_wid", "bin", "val")
              .agg(F.count("*").alias("n"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))
              .collect())
@@ -151,29 +218,58 @@ def _refine(base: DataFrame, keys: list[str], key_fields: list[T.StructField], w
     by_wid: dict[int, list] = {}
     for c in cells:
         by_wid.setdefault(c["_wid"], []).append(c)
-    narrower: list[_Window] = []
-    next_id = 0
-    for w in windows:
-        fetch = w.cnt <= fetch_limit
-        got = sorted(by_wid.get(w.wid, []), key=lambda c: (c["val"] if fetch else c["bin"]))
-        if sum(c["n"] for c in got) != w.cnt:
+    per_group: dict[tuple, list[_Segment]] = {}
+    for sg in segments:
+        got = by_wid.get(sg.wid, [])
+        counted = sum(c["n"] for c in got)
+        if sg.cnt is not None and counted != sg.cnt:
             raise RuntimeError("quantile refinement lost values; the input changed between passes")
-        new: dict[int, _Window] = {}
-        for r in w.ranks:
-            rel = r - w.below
+        sg.cnt = counted
+        per_group.setdefault(sg.group, []).append(sg)
+    for g, segs in per_group.items():
+        if segs[0].below is None:  # a bracket pass: the segments tile the group in order
+            run = 0
+            for sg in segs:
+                sg.below = run
+                run += sg.cnt
+            if run != ranges[g][0]:
+                raise RuntimeError("quantile refinement lost values; the input changed between passes")
+
+    narrower: list[_Segment] = []
+    missed: dict[tuple, list[int]] = {}
+    next_id = 0
+    for sg in segments:
+        if sg.kind == "gap":
+            continue
+        m = sg.mode(fetch_limit)
+        got = sorted(by_wid.get(sg.wid, []), key=lambda c: (c["val"] if m == 1 else c["bin"]))
+        new: dict[int, _Segment] = {}
+        for r in sg.ranks:
+            rel = r - sg.below
+            if not 0 <= rel < sg.cnt:
+                missed.setdefault(sg.group, []).append(r)
+                continue
             cum = 0
             for i, c in enumerate(got):
                 if cum <= rel < cum + c["n"]:
-                    if fetch or c["mn"] == c["mx"]:
-                        values[(w.group, r)] = c["val"] if fetch else c["mn"]
+                    if m == 1 or c["mn"] == c["mx"]:
+                        values[(sg.group, r)] = c["val"] if m == 1 else c["mn"]
                     elif i in new:
                         new[i].ranks.append(r)
                     else:
-                        new[i] = _Window(next_id, w.group, c["mn"], c["mx"], w.below + cum, c["n"], [r])
+                        new[i] = _Segment(next_id, sg.group, c["mn"], c["mx"], False, False, "window", [r],
+                                          below=sg.below + cum, cnt=c["n"])
                         next_id += 1
                     break
                 cum += c["n"]
         narrower.extend(new.values())
+    # A bracket that missed its rank (possible on tiny inputs, where the
+    # sketch's rank error is a large share of the rows): search the whole
+    # range of the group instead.
+    for g, ranks in missed.items():
+        n, lo, hi = ranges[g]
+        narrower.append(_Segment(next_id, g, lo, hi, False, False, "window", sorted(ranks), below=0, cnt=n))
+        next_id += 1
     return narrower
 
 

@@ -21,11 +21,16 @@ def interpolated(values: list[float], p: float) -> float:
     return v[lo]
 
 
-def test_exact_quantiles_match_sorting(spark):
+@pytest.mark.parametrize("size,bins,fetch_limit,accuracy", [
+    (700, 4, 16, 10000),     # brackets small enough to fetch at once
+    (700, 4, 16, 20),        # wide brackets, refined by histograms
+    (40, 4, 16, 1000000),    # brackets narrower than a rank step: they miss and fall back
+])
+def test_exact_quantiles_match_sorting(spark, size, bins, fetch_limit, accuracy):
     rnd = random.Random(7)
     rows = []
     for g in ("a", "b", None):
-        for _ in range(700):
+        for _ in range(size):
             roll = rnd.random()
             if roll < 0.05:
                 v = None
@@ -38,7 +43,7 @@ def test_exact_quantiles_match_sorting(spark):
             rows.append((g, v))
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.33, 0.5, 0.67, 0.999, 1.0]
-    got = exact_quantiles(df, "v", probs, by=["g"], bins=4, fetch_limit=16)
+    got = exact_quantiles(df, "v", probs, by=["g"], bins=bins, fetch_limit=fetch_limit, accuracy=accuracy)
     for g in ("a", "b", None):
         vals = [v for gg, v in rows if gg == g and v is not None and not math.isnan(v)]
         assert got[(g,)] == pytest.approx([interpolated(vals, p) for p in probs], rel=1e-12)
