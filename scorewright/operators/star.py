@@ -94,4 +94,6 @@ def fact_clustered_write(fact: DataFrame, path: str) -> DataFrame:
     (fact.repartitionByRange(n_parts, "risk_band_key", "loan_type_key", "client_key")
      .sortWithinPartitions("risk_band_key", "loan_type_key", "client_key")
      .write.mode("overwrite").partitionBy("risk_band_key", "loan_type_key").parquet(path))
-    return fact.sparkSession.read.parquet(path).select(*FACT_COLUMNS)
+    # The declared schema keeps the partition keys' type (directory names
+    # alone would be read back as the narrowest integer type).
+    return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*FACT_COLUMNS)
