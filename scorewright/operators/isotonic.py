@@ -111,3 +111,54 @@ def isotonic_blocks(df: DataFrame, score: str, label: str, partitions: int | Non
     return (level.select("score_min", "score_max", "applicants", "defaults",
                          (F.col("defaults") / F.col("applicants")).alias("default_rate"))
             .orderBy("score_min"))
+
+
+def band_calibration(scored: DataFrame, blocks: DataFrame, low_cut: float | None, high_cut: float | None,
+                     score: str = "risk_score", label: str = "target", band: str = "risk_band") -> DataFrame:
+    """Calibrated default probability per band from isotonic ``blocks``.
+
+    Each labelled row carries the default rate of the block holding its score;
+    a band's calibrated probability is the mean of those rates over the band's
+    labelled rows. Bands are score ranges (at or below ``low_cut``, at or below
+    ``high_cut``, above), so a block lies inside one band unless a cut-off
+    falls inside it; the blocks are disjoint, so at most one block straddles
+    each cut-off. Whole blocks are summed per band with a grouped aggregate;
+    only the straddling blocks (at most two rows) are split, by one
+    conditional count over the rows. Returns ``risk_band, applicants,
+    expected_defaults, pd_min, pd_max`` for the bands that hold labelled rows.
+    """
+    spark = scored.sparkSession
+    lo = F.lit(low_cut).cast("double")
+    hi = F.lit(high_cut).cast("double")
+    smin, smax = F.col("score_min"), F.col("score_max")
+    straddles = F.coalesce(((smin <= lo) & (lo < smax)) | ((smin <= hi) & (hi < smax)), F.lit(False))
+    whole_band = F.when(smax <= lo, "Low").when((smin > lo) & (smax <= hi), "Medium").otherwise("High")
+    whole = (blocks.where(~straddles)
+             .groupBy(whole_band.alias(band))
+             .agg(F.sum("applicants").cast("double").alias("applicants"),
+                  F.sum("defaults").cast("double").alias("expected_defaults"),
+                  F.min("default_rate").alias("pd_min"), F.max("default_rate").alias("pd_max")))
+    split = blocks.where(straddles).collect()
+    if not split:
+        parts = whole
+    else:
+        s = F.col(score).cast("double")
+        used = scored.where(s.isNotNull() & ~F.isnan(s) & F.col(label).isNotNull())
+        names = ("Low", "Medium", "High")
+        counts = used.agg(*[
+            F.count(F.when((s >= F.lit(b["score_min"])) & (s <= F.lit(b["score_max"])) & (F.col(band) == nm), 1))
+            .alias(f"_{i}_{nm}") for i, b in enumerate(split) for nm in names]).first()
+        rows = []
+        for i, b in enumerate(split):
+            rate = b["defaults"] / b["applicants"]
+            for nm in names:
+                k = counts[f"_{i}_{nm}"]
+                if k:
+                    rows.append((nm, float(k), k * rate, rate, rate))
+        extra = spark.createDataFrame(rows, f"{band} string, applicants double, expected_defaults double, "
+                                            "pd_min double, pd_max double")
+        parts = whole.unionByName(extra)
+    return (parts.groupBy(band)
+            .agg(F.sum("applicants").cast("long").alias("applicants"),
+                 F.sum("expected_defaults").alias("expected_defaults"),
+                 F.min("pd_min").alias("pd_min"), F.max("pd_max").alias("pd_max")))

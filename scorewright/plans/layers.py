@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scorecard import Scorecard, scorecard_by_name
 from scorewright.operators import scoring, silver as silver_ops, star as star_ops
+from scorewright.operators.isotonic import isotonic_blocks
 from scorewright.operators.scoring import Cutoffs
 from scorewright.session import new_work_dir
 from scorewright.sources.tables import read_table, table_path, write_and_read
@@ -102,6 +103,14 @@ class Layers:
             got = self.store("scoring_parameters", fitted)
         return got
 
+    def calibration(self) -> DataFrame:
+        """Isotonic blocks of the active score against the observed outcome,
+        stored so the curve and the reports on it share one fit."""
+        got = self.stored("calibration_blocks")
+        if got is None:
+            got = self.store("calibration_blocks", isotonic_blocks(self.scored(), "risk_score", "target"))
+        return got.orderBy("score_min")
+
     def star(self) -> star_ops.Star:
         if self.stored("fact") is None:
             keyed = star_ops.key_scored_rows(self.scored())

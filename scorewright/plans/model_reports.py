@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators.benchmark_model import train_and_compare
-from scorewright.operators.isotonic import isotonic_blocks
+from scorewright.functions.columns import band_rank, rate_pct
+from scorewright.operators.isotonic import band_calibration
 from scorewright.operators.quantiles import approx_quantiles
 from scorewright.plans.layers import layers
 
@@ -26,11 +27,30 @@ def score_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isotonic map from active risk score to observed default probability:
     one row per pooled block of scores, with its score range, applicants and
     default rate (0 to 1), ordered by score."""
-    scored = layers(spark, data_dir).scored()
-    blocks = isotonic_blocks(scored, "risk_score", "target")
+    blocks = layers(spark, data_dir).calibration()
     return blocks.select("score_min", "score_max", "applicants", "default_rate")
 
 
+def calibrated_band_pd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per risk band of the active score, over applications with a known
+    outcome: the observed default rate beside the expected default
+    probability read off the isotonic calibration curve, with the lowest and
+    highest calibrated probability inside the band (all in percent)."""
+    lay = layers(spark, data_dir)
+    scored = lay.scored()
+    cal = band_calibration(scored, lay.calibration(), lay.cutoffs.low, lay.cutoffs.high)
+    s = F.col("risk_score").cast("double")
+    labelled = scored.where(s.isNotNull() & ~F.isnan(s) & F.col("target").isNotNull())
+    observed = labelled.groupBy("risk_band").agg(F.sum(F.col("target").cast("long")).alias("defaults"))
+    return (cal.join(observed, "risk_band", "left")
+            .select("risk_band", "applicants", F.coalesce("defaults", F.lit(0)).cast("long").alias("defaults"),
+                    rate_pct(F.col("defaults"), F.col("applicants")).alias("observed_default_rate_pct"),
+                    rate_pct(F.col("expected_defaults"), F.col("applicants")).alias("calibrated_pd_pct"),
+                    (F.lit(100.0) * F.col("pd_min")).alias("pd_min_pct"),
+                    (F.lit(100.0) * F.col("pd_max")).alias("pd_max_pct"))
+            .orderBy(band_rank("risk_band")))
+
+
 def learned_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on the active scorecard's five terms against the
     scorecard itself: rows, defaults and held-out area under the ROC curve per

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from scorewright.plans import gold_reports, merge_jobs, raw_reports, scoring_reports
+from scorewright.plans import gold_reports, merge_jobs, monitoring_reports, raw_reports, scoring_reports
 from tests.conftest import ODD_DIR, SMALL_DIR, assert_same_rows, duck_views
 
 JOBS = [
@@ -62,6 +62,9 @@ JOBS = [
      scoring_reports.MONTHLY_PORTFOLIO_TREND_SQL),
     ("monthly_cutoff_drift", scoring_reports.monthly_cutoff_drift, scoring_reports.MONTHLY_CUTOFF_DRIFT_SQL),
     ("fit_scoring_parameters", scoring_reports.fit_scoring_parameters, scoring_reports.FIT_SCORING_PARAMETERS_SQL),
+    ("score_stability_by_month", monitoring_reports.score_stability_by_month,
+     monitoring_reports.SCORE_STABILITY_BY_MONTH_SQL),
+    ("seller_band_mix", monitoring_reports.seller_band_mix, monitoring_reports.SELLER_BAND_MIX_SQL),
     ("dim_loan_type", gold_reports.dim_loan_type, gold_reports.DIM_LOAN_TYPE_SQL),
     ("band_by_contract_summary", gold_reports.band_by_contract_summary, gold_reports.BAND_BY_CONTRACT_SUMMARY_SQL),
     ("fact_row_reconciliation", gold_reports.fact_row_reconciliation, gold_reports.FACT_ROW_RECONCILIATION_SQL),
