@@ -12,6 +12,9 @@ import pytest
 
 from scorewright.operators.isotonic import band_calibration, isotonic_blocks
 from scorewright.operators.stability import PSI_FLOOR, psi_by_group
+from scorewright.plans import model_reports
+from scorewright.plans.layers import layers
+from tests.conftest import ODD_DIR, SMALL_DIR
 from tests.test_quantiles_and_calibration import interpolated
 
 
@@ -102,3 +105,22 @@ def test_band_calibration_matches_brute_force(spark, seed):
     # The calibrated defaults add up to the observed ones.
     assert sum(r["expected_defaults"] for r in got.values()) == pytest.approx(
         sum(t for s, t in rows if t is not None and s is not None and not math.isnan(s)))
+
+
+@pytest.mark.parametrize("folder", [SMALL_DIR, ODD_DIR], ids=["sf0.001", "odd"])
+def test_calibrated_band_pd_on_tables(spark, folder):
+    lay = layers(spark, folder)
+    scored = [(r["risk_score"], r["target"]) for r in lay.scored().select("risk_score", "target").collect()]
+    blocks = [tuple(r) for r in lay.calibration().select("score_min", "score_max", "applicants", "defaults")
+              .collect()]
+    want = brute_band_pd(scored, blocks, lay.cutoffs.low, lay.cutoffs.high)
+    got = {r["risk_band"]: r for r in model_reports.calibrated_band_pd(spark, folder).collect()}
+    assert set(got) == set(want)
+    for b, (n, expected, pmin, pmax) in want.items():
+        observed = [t for s, t in scored if t is not None and s is not None and not math.isnan(s)
+                    and ("Low" if s <= lay.cutoffs.low else "Medium" if s <= lay.cutoffs.high else "High") == b]
+        assert got[b]["applicants"] == n == len(observed)
+        assert got[b]["defaults"] == sum(observed)
+        assert got[b]["calibrated_pd_pct"] == pytest.approx(100.0 * expected / n, rel=1e-9)
+        assert got[b]["observed_default_rate_pct"] == pytest.approx(100.0 * sum(observed) / n, rel=1e-12)
+        assert got[b]["pd_min_pct"] == pytest.approx(100.0 * pmin) and got[b]["pd_max_pct"] == pytest.approx(100.0 * pmax)
