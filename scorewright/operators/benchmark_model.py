@@ -43,10 +43,14 @@ def holdout_flag(id_col: str, test_share: float) -> Column:
 
 
 def _auc(df: DataFrame, raw: str, n: int, d: int) -> float | None:
-    """Area under the ROC curve; undefined (NULL) unless both classes occur."""
+    """Exact area under the ROC curve (tied scores count one half); undefined
+    (NULL) unless both classes occur. ``numBins=0`` keeps every distinct
+    score as a curve point instead of down-sampling the curve; the points come
+    from a distributed sort and per-partition cumulative counts."""
     if not 0 < d < n:
         return None
-    ev = BinaryClassificationEvaluator(rawPredictionCol=raw, labelCol="label", metricName="areaUnderROC")
+    ev = BinaryClassificationEvaluator(rawPredictionCol=raw, labelCol="label", metricName="areaUnderROC",
+                                       numBins=0)
     return float(ev.evaluate(df))
 
 
