@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import rate_pct
-from scorewright.operators import quality
+from scorewright.operators import profiling, quality
 from scorewright.operators.profiling import row_total
 from scorewright.operators.star import broadcast_if_small, fact_clustered_write
 from scorewright.plans.layers import fact_star_view, layers
@@ -171,7 +171,6 @@ SELECT 'repeated_id_fanout', CAST(coalesce(sum(j * (k - 1)), 0) AS BIGINT) FROM
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Silver and Gold checks as one pass/fail report, stored with the load."""
-    from scorewright.operators import profiling
     lay = layers(spark, data_dir)
     silver, star = lay.silver(), lay.star()
     nulls = profiling.null_profile(silver, [("null_ext2", "ext_source_2"), ("null_ext3", "ext_source_3")])
