@@ -1,15 +1,16 @@
-"""Monitoring reports on the scored layer: score drift and partner mix.
+"""Monitoring reports on the scored layer: score drift, partner mix and
+the statistical separation of the bands.
 
-Both read the stored scored layer and run one grouped aggregate (combined
+Each reads the stored scored layer and runs one grouped aggregate (combined
 map-side) over it; only per-band or per-bin totals reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.functions.columns import utc_month
+from scorewright.functions.columns import band_rank, rate_pct, utc_month
 from scorewright.operators.stability import psi_by_group
 from scorewright.plans.layers import layers
 from scorewright.plans.views_sql import SCORED_CTE
@@ -116,3 +117,73 @@ SELECT seller_id, applications,
                                     - 100e0 * (k_l * rl.l + k_m * rl.m + k_h * rl.h) / known_outcomes END
          AS rate_gap_pct
 FROM per CROSS JOIN rl ORDER BY seller_id NULLS FIRST""")
+
+
+# Two-sided 95% normal quantile for the Wilson score interval.
+WILSON_Z = 1.959963984540054
+
+
+def wilson_bounds(defaults: Column, n: Column, z: float = WILSON_Z) -> tuple[Column, Column]:
+    """Lower and upper Wilson score bounds of a default rate, in percent;
+    NULL when there are no rows."""
+    p = defaults.cast("double") / n.cast("double")
+    z2 = F.lit(z * z)
+    denom = F.lit(1.0) + z2 / n
+    center = (p + z2 / (F.lit(2.0) * n)) / denom
+    half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + z2 / (F.lit(4.0) * n * n)) / denom
+    ok = n > 0
+    return (F.when(ok, F.lit(100.0) * (center - half)), F.when(ok, F.lit(100.0) * (center + half)))
+
+
+def band_rate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per risk band of the active score, over applications with a known
+    outcome: defaults, default rate and its 95% Wilson interval, and whether
+    the interval lies wholly above the previous band's, so a rising back-test
+    is told apart from noise in small bands."""
+    scored = layers(spark, data_dir).scored().where(F.col("target").isNotNull())
+    per = scored.groupBy("risk_band").agg(F.count(F.lit(1)).alias("applicants"),
+                                          F.sum(F.col("target").cast("long")).alias("defaults"))
+    lo, hi = wilson_bounds(F.col("defaults"), F.col("applicants"))
+    per = per.select("risk_band", F.col("applicants").cast("long"), F.col("defaults").cast("long"),
+                     rate_pct(F.col("defaults"), F.col("applicants")).alias("default_rate_pct"),
+                     lo.alias("ci_low_pct"), hi.alias("ci_high_pct"))
+    # The previous band's upper bound: the table has at most three rows.
+    prev = per.select(F.when(F.col("risk_band") == BANDS[1], BANDS[0])
+                      .when(F.col("risk_band") == BANDS[2], BANDS[1]).alias("_prev"),
+                      F.col("risk_band").alias("_band"))
+    bounds = per.select(F.col("risk_band").alias("_prev"), F.col("ci_high_pct").alias("_prev_high"))
+    links = prev.join(bounds, "_prev").select("_band", "_prev_high")
+    return (per.join(F.broadcast(links), per["risk_band"] == links["_band"], "left")
+            .select("risk_band", "applicants", "defaults", "default_rate_pct", "ci_low_pct", "ci_high_pct",
+                    F.when(F.col("risk_band") == BANDS[0], F.lit(None).cast("boolean"))
+                    .otherwise(F.coalesce(F.col("ci_low_pct") > F.col("_prev_high"), F.lit(False)))
+                    .alias("above_previous_band"))
+            .orderBy(band_rank("risk_band")))
+
+
+BAND_RATE_CONFIDENCE_SQL = ("WITH " + SCORED_CTE + """,
+per AS (
+  SELECT risk_band, count(*) AS applicants, CAST(sum(target) AS BIGINT) AS defaults
+  FROM scored WHERE target IS NOT NULL GROUP BY risk_band
+),
+w AS (
+  SELECT *, 100e0 * defaults / applicants AS default_rate_pct,
+         CAST(defaults AS DOUBLE) / applicants AS p, 1.959963984540054 * 1.959963984540054 AS z2
+  FROM per
+),
+b AS (
+  SELECT risk_band, applicants, defaults, default_rate_pct,
+         100e0 * ((p + z2 / (2 * applicants)) / (1 + z2 / applicants)
+                  - 1.959963984540054 * sqrt(p * (1 - p) / applicants + z2 / (4 * applicants * applicants))
+                    / (1 + z2 / applicants)) AS ci_low_pct,
+         100e0 * ((p + z2 / (2 * applicants)) / (1 + z2 / applicants)
+                  + 1.959963984540054 * sqrt(p * (1 - p) / applicants + z2 / (4 * applicants * applicants))
+                    / (1 + z2 / applicants)) AS ci_high_pct
+  FROM w
+)
+SELECT b.risk_band, b.applicants, b.defaults, b.default_rate_pct, b.ci_low_pct, b.ci_high_pct,
+       CASE WHEN b.risk_band = 'Low' THEN NULL ELSE coalesce(b.ci_low_pct > p.ci_high_pct, false) END
+         AS above_previous_band
+FROM b LEFT JOIN b p
+  ON p.risk_band = CASE b.risk_band WHEN 'Medium' THEN 'Low' WHEN 'High' THEN 'Medium' END
+ORDER BY CASE b.risk_band WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 ELSE 3 END""")
