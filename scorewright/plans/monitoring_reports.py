@@ -1,5 +1,5 @@
-"""Monitoring reports on the scored layer: score drift, partner mix and
-the statistical separation of the bands.
+"""Monitoring reports on the scored layer: score drift, ranking power,
+partner mix and the statistical separation of the bands.
 
 Each reads the stored scored layer and runs one grouped aggregate (combined
 map-side) over it; only per-band or per-bin totals reach the driver.
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import band_rank, rate_pct, utc_month
+from scorewright.operators.ranking import auc_by_group
 from scorewright.operators.stability import psi_by_group
 from scorewright.plans.layers import layers
 from scorewright.plans.views_sql import SCORED_CTE
@@ -187,3 +188,30 @@ SELECT b.risk_band, b.applicants, b.defaults, b.default_rate_pct, b.ci_low_pct,
 FROM b LEFT JOIN b p
   ON p.risk_band = CASE b.risk_band WHEN 'Medium' THEN 'Low' WHEN 'High' THEN 'Medium' END
 ORDER BY CASE b.risk_band WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 ELSE 3 END""")
+
+
+def score_auc_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve and Gini coefficient of the active score
+    per application month, over applications with a known outcome, so a
+    decline in ranking power shows before the band rates drift apart."""
+    scored = layers(spark, data_dir).scored()
+    out = auc_by_group(scored, "risk_score", "target", utc_month("application_ts"), "month")
+    return (out.select("month", "applicants", "defaults", "auc",
+                       (F.lit(2.0) * F.col("auc") - F.lit(1.0)).alias("gini"))
+            .orderBy("month"))
+
+
+SCORE_AUC_BY_MONTH_SQL = ("WITH " + SCORED_CTE + """,
+u AS (SELECT CAST(date_trunc('month', CAST(timezone('UTC', application_ts) AS DATE)) AS DATE) AS month,
+             risk_score, target
+      FROM scored WHERE risk_score IS NOT NULL AND NOT isnan(risk_score) AND target IS NOT NULL),
+r AS (SELECT month, target, rank() OVER (PARTITION BY month ORDER BY risk_score) AS rk,
+             count(*) OVER (PARTITION BY month, risk_score) AS ties FROM u),
+g AS (SELECT month, count(*) AS applicants, CAST(coalesce(sum(target), 0) AS BIGINT) AS defaults,
+             sum(CASE WHEN target = 1 THEN rk + (ties - 1) / 2.0 END) AS rank_sum
+      FROM r GROUP BY month),
+a AS (SELECT month, applicants, defaults,
+             CASE WHEN defaults > 0 AND applicants > defaults
+                  THEN (rank_sum - defaults * (defaults + 1) / 2.0) / (defaults * (applicants - defaults)) END AS auc
+      FROM g)
+SELECT month, applicants, defaults, auc, 2 * auc - 1 AS gini FROM a ORDER BY month""")

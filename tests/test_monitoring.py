@@ -11,6 +11,7 @@ import random
 import pytest
 
 from scorewright.operators.isotonic import band_calibration, isotonic_blocks
+from scorewright.operators.ranking import auc_by_group
 from scorewright.operators.stability import PSI_FLOOR, psi_by_group
 from scorewright.plans import model_reports
 from scorewright.plans.layers import layers
@@ -124,3 +125,23 @@ def test_calibrated_band_pd_on_tables(spark, folder):
         assert got[b]["calibrated_pd_pct"] == pytest.approx(100.0 * expected / n, rel=1e-9)
         assert got[b]["observed_default_rate_pct"] == pytest.approx(100.0 * sum(observed) / n, rel=1e-12)
         assert got[b]["pd_min_pct"] == pytest.approx(100.0 * pmin) and got[b]["pd_max_pct"] == pytest.approx(100.0 * pmax)
+
+
+def test_auc_by_group_matches_pair_counting(spark):
+    rnd = random.Random(5)
+    rows = []
+    for g in ("a", "b", "c"):
+        for _ in range(250):
+            s = float(rnd.randint(0, 40))  # few distinct scores: many ties
+            rows.append((g, s, 1 if rnd.random() < 0.1 + s / 80 else 0))
+    rows += [("a", None, 1), ("b", float("nan"), 0), ("a", 3.0, None), ("d", 1.0, 1), ("d", 2.0, 1)]
+    df = spark.createDataFrame(rows, "g string, s double, t int")
+    got = {r["g"]: r for r in auc_by_group(df, "s", "t", "g", "g", partitions=7).collect()}
+    for g in ("a", "b", "c"):
+        pairs = [(s, t) for h, s, t in rows if h == g and s is not None and s == s and t is not None]
+        pos = [s for s, t in pairs if t == 1]
+        neg = [s for s, t in pairs if t == 0]
+        wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+        assert got[g]["applicants"] == len(pairs) and got[g]["defaults"] == len(pos)
+        assert got[g]["auc"] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+    assert got["d"]["auc"] is None and got["d"]["defaults"] == 2

@@ -66,6 +66,7 @@ JOBS = [
      monitoring_reports.SCORE_STABILITY_BY_MONTH_SQL),
     ("seller_band_mix", monitoring_reports.seller_band_mix, monitoring_reports.SELLER_BAND_MIX_SQL),
     ("band_rate_confidence", monitoring_reports.band_rate_confidence, monitoring_reports.BAND_RATE_CONFIDENCE_SQL),
+    ("score_auc_by_month", monitoring_reports.score_auc_by_month, monitoring_reports.SCORE_AUC_BY_MONTH_SQL),
     ("dim_loan_type", gold_reports.dim_loan_type, gold_reports.DIM_LOAN_TYPE_SQL),
     ("band_by_contract_summary", gold_reports.band_by_contract_summary, gold_reports.BAND_BY_CONTRACT_SUMMARY_SQL),
     ("fact_row_reconciliation", gold_reports.fact_row_reconciliation, gold_reports.FACT_ROW_RECONCILIATION_SQL),
