@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm import packing, token_counts, token_files
+from scorewright.llm import fingerprints, packing, token_counts, token_files, warc
 from scorewright.llm.batches import stored
 from scorewright.llm.tokens import tokenizer_json
 from scorewright.session import new_work_dir
@@ -34,3 +34,18 @@ def corpus_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_json(), 2, path)
     rows = token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return token_files.with_corpus_starts(stored(rows, "token-index")).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives without repeated payloads and list
+    the records read back from them."""
+    path = f"{new_work_dir(spark, 'archives')}/warc"
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return (warc.read_archives(spark, path).withColumnRenamed("record_id", "page_id")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, with how alike each stays after half
+    of it is replaced and how alike it is to its neighbour."""
+    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
