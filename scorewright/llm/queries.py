@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm import fingerprints, packing, token_counts, token_files, warc
+from scorewright.llm import (decontamination, fingerprints, language, packing, personal_data, token_counts,
+                             token_files, toxicity, warc)
 from scorewright.llm.batches import stored
 from scorewright.llm.tokens import tokenizer_json
 from scorewright.session import new_work_dir
@@ -49,3 +50,44 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, with how alike each stays after half
     of it is replaced and how alike it is to its neighbour."""
     return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def _remainder(divisor: int):
+    """The part of the corpus a document belongs to, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out
+    from training."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _remainder(4) == 2)
+    model = language.fit(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of the item."""
+    return decontamination.find_contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of them is held out from
+    training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    labels = labels.where(_remainder(5) != 0).select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_used", "n_quoted")
+
+
+def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the fixed
+    forms, and all spans with those that learned contexts add."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long")
+    return found.select("doc_id", *(count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)),
+                        F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
