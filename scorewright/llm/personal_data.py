@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def fits(kind: int, value: str) -> bool:
 
 
 def find_occurrences(docs: DataFrame) -> DataFrame:
-    """doc_id and all occurrences of each text: fixed forms with their kind,
+    """doc_id, a hash of the text and all occurrences in it: fixed forms with their kind,
     other tokens that a learned context may name with kind null."""
     def find(batches):
         for batch in batches:
@@ -96,9 +97,11 @@ def find_occurrences(docs: DataFrame) -> DataFrame:
                 rows.append([dict(zip(("kind", "start", "end", "value", "context"), f)) for f in found])
             kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
                                        ("value", pa.string()), ("context", pa.string())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], ["doc_id", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(rows, kind)],
+                                             ["doc_id", "text_key", "found"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id long, found {OCCURRENCES}")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return keyed.mapInArrow(find, f"doc_id long, text_key long, found {OCCURRENCES}")
 
 
 def trusted_contexts(occurrences: DataFrame, rounds: int = 3, min_known: int = 3, min_confidence: float = 0.6) -> DataFrame:
@@ -138,4 +141,37 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans = F.transform(F.filter("found", lambda x: x.kind.isNotNull()), lambda x: F.struct(x.kind.alias("kind"), x.start.alias("start"), x.end.alias("end")))
     nothing = F.slice(F.array(F.struct(F.lit(0).alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end"))), 1, 0)
     return rows.withColumn("base", spans).join(added, "row", "left").select(
-        "doc_id", "base", F.coalesce("added", nothing).alias("added"))
+        "doc_id", "text_key", "base", F.coalesce("added", nothing).alias("added"))
+
+
+def redact_text(text: str | None, added) -> str | None:
+    """The text with every span replaced by its kind, as in ``[EMAIL]``."""
+    if text is None:
+        return None
+    spans = [(a, b, k) for k, a, b in fixed_spans(text)]
+    spans = sorted(spans + [(s["start"], s["end"], s["kind"]) for s in (added if added is not None else ())])
+    out, at = [], 0
+    for a, b, kind in spans:
+        if a >= at:
+            out += [text[at:a], f"[{KINDS[kind].upper()}]"]
+        at = max(at, b)
+    return "".join(out) + text[at:] if out else text
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data replaced by its kind; all columns stay,
+    and n_chars follows the new text if there is such a column. Null texts
+    stay null."""
+    more = (find_personal_data(docs).where(F.size("added") > 0).dropDuplicates(["doc_id", "text_key"])
+            .select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("added").alias("_added")))
+    more = stored(more, "added-spans")
+
+    @F.pandas_udf("string")
+    def redacted(texts: pd.Series, added: pd.Series) -> pd.Series:
+        return pd.Series([redact_text(t, a) for t, a in zip(texts, added)], dtype=object)
+
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
+    rows = docs.join(more, same, "left").withColumn("text", redacted("text", "_added"))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return rows.select(docs.columns)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm import (decontamination, fingerprints, language, packing, personal_data, token_counts,
-                             token_files, toxicity, warc)
+from scorewright.llm import (decontamination, fingerprints, language, near_copies, packing, personal_data,
+                             token_counts, token_files, toxicity, warc)
 from scorewright.llm.batches import stored
 from scorewright.llm.tokens import tokenizer_json
 from scorewright.session import new_work_dir
@@ -91,3 +91,8 @@ def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)),
                         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that have 85% of their four-word shingles in common."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"), width=4, percent=85)

@@ -48,6 +48,9 @@ def words_of(texts: pa.Array, split: bool) -> tuple[pa.Array, np.ndarray, np.nda
         lists = pc.ascii_split_whitespace(texts)
         starts, flat = lists.offsets.to_numpy().astype(np.int64), lists.flatten()
         starts = starts - starts[0]
+        filled = pc.binary_length(flat).to_numpy() > 0  # white space at an edge leaves an empty word
+        if not filled.all():
+            flat, starts = flat.filter(pa.array(filled)), np.concatenate(([0], np.cumsum(filled)))[starts]
     else:
         starts, flat = np.arange(len(texts) + 1), texts
     coded = flat.dictionary_encode()
