@@ -32,6 +32,7 @@ from scorewright.llm.components import connected_components
 from scorewright.llm.tokens import words_of
 
 CHUNK_SHINGLES = 2_000_000  # of a block that one side of a comparison holds
+FILTER_BITS = 1 << 25
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -123,24 +124,47 @@ def suspects(signed: DataFrame, bounds: Bounds) -> DataFrame:
     return classes.join(own, "set_key", "left").where(shared >= bounds.shared_head(bounds.needed(n))).drop("own")
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of FILTER_BITS bits with one bit set for each id. Its size is
+    fixed, so it can go to every task however many ids there are."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = ids.select(bit.alias("place")).select(
+        F.floor(F.col("place") / 32).alias("word"), F.expr("shiftleft(1L, cast(place % 32 as int))").alias("bit"))
+    bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
+    for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
+        bitmap[row.word] = row.bits
+    return bitmap
+
+
 def full_sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """set_key, n and all shingles of each class, read from one of its texts."""
+    """set_key, n and all shingles of each class, read from one of its texts.
+
+    The bitmap keeps nearly all other texts out of the join, so texts are
+    never shuffled; the join itself decides.
+    """
+    bitmap = id_filter(classes.select("doc_id"))
+
     def expand(batches):
-        for part in text_slices(batches):
-            sets = shingle_sets(part.column("text"), width)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([set_key(s) for s in sets], pa.int64()), _list_column(sets)],
-                                             ["doc_id", "set_key", "shingles"])
+        for batch in batches:
+            place = batch.column("place").fill_null(0).to_numpy(zero_copy_only=False)
+            wanted = batch.filter(pa.array(bitmap[place // 32] >> (place % 32).astype(np.uint32) & 1 == 1))
+            for part in text_slices([wanted]):
+                sets = shingle_sets(part.column("text"), width)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([set_key(s) for s in sets], pa.int64()), _list_column(sets)],
+                                                 ["doc_id", "set_key", "shingles"])
 
-    chosen = docs.select("doc_id", "text").join(classes.select("doc_id").distinct(), "doc_id", "left_semi")
-    rows = chosen.mapInArrow(expand, "doc_id long, set_key long, shingles array<long>")
-    return rows.join(classes, ["doc_id", "set_key"]).dropDuplicates(["set_key"]).select("set_key", "n", "shingles")
+    placed = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place"))
+    rows = placed.mapInArrow(expand, "doc_id long, set_key long, shingles array<long>")
+    chosen = classes.withColumnRenamed("doc_id", "chosen")
+    return rows.join(chosen, "set_key").where("doc_id = chosen").dropDuplicates(["set_key"]).select("set_key", "n", "shingles")
 
 
 def blocks(sets: DataFrame, bounds: Bounds) -> DataFrame:
     """(set_key, block): sets whose groups are connected by prefix shingles."""
-    each = sets.select("set_key", "n", F.explode("shingles").alias("shingle"))
+    each = sets.select("set_key", F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = each.join(common, "shingle").groupBy("set_key", "n").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("common"))
+    ranked = each.join(common, "shingle").groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("common"))
+    ranked = ranked.join(sets.select("set_key", "n"), "set_key")
     # Shingles of one set only are the rarest and come first; the prefix goes on with the rarest common ones.
     left = (bounds.spare(F.col("n")) + 1 - (F.col("n") - F.size("common"))).cast("int")
     prefixes = ranked.withColumn("left", left).where("left > 0").select(

@@ -121,7 +121,9 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = 1000, min_share: float =
 
 
 def hit_features(texts: pa.Array, automaton: LexiconAutomaton, known: dict[str, int]) -> np.ndarray:
-    """Counts of used and quoted hits (exact, misspelled) and the share of words that are hits."""
+    """Counts of used and quoted hits, how many of each are misspelled, and
+    the share of words that are hits. A misspelled hit counts like any other
+    unless the labels say otherwise."""
     words, positions, starts = words_of(texts, split=True)
     words = words.to_pylist()
     edits = np.full(len(words) + 1, -1)
@@ -138,8 +140,9 @@ def hit_features(texts: pa.Array, automaton: LexiconAutomaton, known: dict[str,
         word = words[positions[at]]
         opening = QUOTES.match(word) is not None
         quoted = (len(QUOTES.findall(before)) + opening) % 2 == 1
-        features[row, 2 * quoted + (edits[positions[at]] > 0)] += 1
-    features[:, 4] = features[:, :4].sum(axis=1) / np.maximum(np.diff(starts), 1)
+        features[row, 2 * quoted] += 1
+        features[row, 2 * quoted + 1] += edits[positions[at]] > 0
+    features[:, 4] = (features[:, 0] + features[:, 2]) / np.maximum(np.diff(starts), 1)
     features[:, :4] = np.log1p(features[:, :4])
     return features
 
@@ -190,7 +193,7 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
             x = hit_features(part.column("text"), automaton, known)
             p = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
             count = np.rint(np.expm1(x[:, :4])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(p), pa.array(count[:, 0] + count[:, 1]), pa.array(count[:, 2] + count[:, 3])],
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(p), pa.array(count[:, 0]), pa.array(count[:, 2])],
                                              ["doc_id", "score", "n_used", "n_quoted"])
             if len(known) > 500_000:
                 known.clear()
