@@ -123,12 +123,13 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         words, positions, starts = words_of(texts, self.split)
         words = words.to_pylist()
-        missing = [w for w in words if w not in self.known]
-        if len(self.known) + len(missing) > REMEMBERED_WORDS or not self.split:
-            self.known.clear()
-            missing = words
-        self.known.update(zip(missing, self._count_words(missing)))
-        sizes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        sizes = [self.known.get(w) for w in words]
+        missing = [i for i, n in enumerate(sizes) if n is None]
+        for i, n in zip(missing, self._count_words([words[i] for i in missing])):
+            sizes[i] = n
+        if self.split and len(self.known) < REMEMBERED_WORDS:
+            self.known.update((words[i], sizes[i]) for i in missing)
+        sizes = np.array(sizes, np.int64)
         return np.diff(np.concatenate(([0], np.cumsum(sizes[positions])))[starts])
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Distinct words whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -72,13 +72,12 @@ class WordEncoder:
     def _codes(self, words: list[str]) -> list[bytes]:
         codes = [self.known.get(w) for w in words]
         missing = [i for i, c in enumerate(codes) if c is None]
-        if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known.clear()
         encoded = self.tokenizer.encode_batch_fast([words[i] for i in missing], add_special_tokens=False)
         for i, e in zip(missing, encoded):
-            codes[i] = self.known[words[i]] = array("I", e.ids).tobytes()
-        if not self.split:
-            self.known.clear()
+            codes[i] = array("I", e.ids).tobytes()
+        # Frequent words come early and stay; once the memory is full, rare ones are encoded each time.
+        if self.split and len(self.known) < REMEMBERED_WORDS:
+            self.known.update((words[i], codes[i]) for i in missing)
         return codes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
