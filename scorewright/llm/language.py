@@ -20,8 +20,11 @@ from scorewright.llm.batches import text_slices
 FEATURES = 8192
 BLOCK = 512  # texts whose vectors are held at a time
 UNKNOWN = "und"
-# A text may be this much less alike to its centroid than the least alike text of the training sample.
-MARGIN = 0.5
+# A text is rejected if it is less than this fraction as alike to its centroid
+# as the least alike text of the training sample. Texts with fewer distinct
+# trigrams than FULL_TEXT are less alike to any centroid and get more leeway.
+MARGIN = 0.3
+FULL_TEXT = 200
 
 _BYTES = np.full(256, 32, np.uint32)  # everything but letters counts as a blank
 _BYTES[128:] = np.arange(128, 256)
@@ -122,6 +125,7 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
                 by_lang = np.stack([similar[:, number == i].max(axis=1) for i in range(len(names))], axis=1) if len(names) else np.zeros((len(counts), 1))
                 ranked = np.sort(np.column_stack((by_lang, np.zeros(len(counts)))), axis=1)
                 ascii_letters = counts.any(axis=1)
+                floor = MARGIN * np.sqrt(np.minimum((counts > 0).sum(axis=1) / FULL_TEXT, 1))
                 for i in range(len(counts)):
                     text = None if ascii_letters[i] and len(names) and (texts[first + i].as_py() or "")[:64].isascii() else texts[first + i].as_py() or ""
                     if text is not None and (not len(names) or not any(map(str.isalpha, text))):
@@ -130,7 +134,7 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
                     top, second = float(ranked[i, -1]), float(ranked[i, -2])
                     lang.append(model["languages"][best[i]])
                     score.append(top / (top + second) if top > 0 else 0.0)
-                    rejected.append(bool(top < MARGIN * model["least"][best[i]]))
+                    rejected.append(bool(top < floor[i] * model["least"][best[i]]))
             for (name, kind), values in zip(new.items(), (lang, score, rejected)):
                 part = part.append_column(name, pa.array(values, kind))
             yield part
