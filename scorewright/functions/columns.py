@@ -44,12 +44,12 @@ def nullify(c: str | Column, value: int = EMPLOYMENT_SENTINEL) -> Column:
 
 def years_from_days(c: str | Column) -> Column:
     """Absolute day count in years of 365 days; NULL stays NULL."""
-    return F.abs(col(c)).cast("double") / F.lit(365.0)
+    return F.abs(col(c).cast("double")) / F.lit(365.0)
 
 
 def whole_years_from_days(c: str | Column) -> Column:
     """Whole years of 365 days, rounded down."""
-    return F.floor(F.abs(col(c)).cast("double") / F.lit(365.0)).cast("int")
+    return F.floor(F.abs(col(c).cast("double")) / F.lit(365.0)).cast("int")
 
 
 def guarded_ratio(numerator: str | Column, denominator: str | Column) -> Column:

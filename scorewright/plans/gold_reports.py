@@ -271,7 +271,10 @@ def dti_vs_risk_score(spark: SparkSession, data_dir: str, width: float = 1.0) ->
     """Debt-to-income bins against the mean score, per band."""
     star = _star(spark, data_dir)
     f = star.fact.join(F.broadcast(star.dim_risk_band.select("risk_band_key", "risk_band")), "risk_band_key")
-    dti_bin = (F.floor(F.col("debt_to_income_ratio") / F.lit(float(width))) * F.lit(float(width))).cast("double")
+    ratio = F.col("debt_to_income_ratio") / F.lit(float(width))
+    # A double of 2^53 or more is whole already and may not fit a bigint.
+    whole = F.when(F.abs(ratio) < F.lit(float(2 ** 53)), F.floor(ratio).cast("double")).otherwise(ratio)
+    dti_bin = whole * F.lit(float(width))
     return (f.groupBy(dti_bin.alias("dti_bin"), "risk_band")
             .agg(F.count(F.lit(1)).cast("long").alias("applications"), F.avg("risk_score").alias("avg_risk_score")))
 

@@ -144,8 +144,10 @@ def category_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ])).alias("kv")).select("kv.column_name", "kv.raw_value").where(F.col("raw_value").isNotNull())
     per_value = stacked.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
     # Outer white space of any script is stripped (Unicode character classes),
-    # then letters are lower-cased.
-    canonical = F.lower(F.regexp_replace("raw_value", r"(?U)^\s+|\s+$", ""))
+    # then every character is lower-cased by itself, so the result depends
+    # neither on its neighbours nor on its length in lower case.
+    characters = F.regexp_extract_all(F.regexp_replace("raw_value", r"(?U)^\s+|\s+$", ""), F.lit(r"(?s)."), F.lit(0))
+    canonical = F.array_join(F.transform(characters, lambda c: F.substring(F.lower(c), 1, 1)), "")
     per_value = per_value.withColumn("canonical", canonical)
     shared = (per_value.groupBy("column_name", "canonical").agg(F.count(F.lit(1)).alias("_variants"))
               .where(F.col("_variants") >= 2).drop("_variants"))

@@ -41,8 +41,9 @@ from scorewright.schemas import APPLICATION_FIELDS
 # inside) that ends at a comma or at the end of the line, else everything up
 # to the next comma. The line is matched with a comma put in front, so every
 # match consumes its own comma and no match is empty; empty fields are kept,
-# a leading one included.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# a leading one included. Possessive groups keep long quoted fields off the
+# matcher's stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -12,6 +12,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from scorewright.functions.columns import whole_years_from_days, years_from_days
 from scorewright.plans.intake_jobs import csv_drop_ingest, csv_drop_quarantine
 from scorewright.schemas import APPLICATION_FIELDS
 from scorewright.sources import csv_drops
@@ -110,3 +111,13 @@ def test_each_rule_on_built_lines(spark):
         5: ("bad_number", 102, "Cash loans", None, 1),
         7: (None, 103, 'say "hi"', None, 0),
     }
+
+
+def test_long_fields_and_extreme_numbers(spark):
+    """A quoted field of 100,000 characters, and the smallest int as a day count."""
+    long = 'a,""b"",' * 12_500
+    lines = [("f.csv", 1, "SK_ID_CURR,OCCUPATION_TYPE,DAYS_BIRTH,DAYS_EMPLOYED"), ("f.csv", 2, f'7,"{long}",-2147483648,-2147483648')]
+    rows = csv_drops.valid_rows(csv_drops.classify(spark.createDataFrame(lines, "file_name string, line_no int, line string")))
+    row = rows.withColumns({"years": years_from_days("days_employed"), "age": whole_years_from_days("days_birth")}).first()
+    assert row.occupation_type == long.replace('""', '"')
+    assert row.years == 2147483648 / 365 and row.age == 2147483648 // 365

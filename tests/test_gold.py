@@ -122,7 +122,7 @@ def test_category_variants_match_brute_force(spark, folder):
                 counts[v] = counts.get(v, 0) + 1
         forms: dict[str, set] = {}
         for v in counts:
-            forms.setdefault(v.strip().lower(), set()).add(v)
+            forms.setdefault("".join(c.lower()[0] for c in v.strip()), set()).add(v)
         for canon, raws in forms.items():
             if len(raws) >= 2:
                 want.extend((c, v, canon, counts[v]) for v in raws)
@@ -135,8 +135,8 @@ def test_sketches_stay_within_their_error_bounds(spark, folder):
     table = pq.read_table(os.path.join(folder, "loan_applications.parquet")).to_pydict()
     d = raw_reports.approx_distinct_applicants(spark, folder).first()
     ids, sellers = len(set(table["sk_id_curr"])), len({s for s in table["seller_id"] if s is not None})
-    assert abs(d["distinct_ids"] - ids) <= max(2, 0.03 * ids)
-    assert abs(d["distinct_sellers"] - sellers) <= max(2, 0.03 * sellers)
+    assert abs(d["distinct_ids"] - ids) <= max(2, 0.02 * ids)
+    assert abs(d["distinct_sellers"] - sellers) <= max(2, 0.02 * sellers)
 
     m = raw_reports.approx_bureau_medians(spark, folder).first()
     for name, col in (("median_ext2", "ext_source_2"), ("median_ext3", "ext_source_3")):
