@@ -340,19 +340,19 @@ def approx_bureau_medians(spark: SparkSession, data_dir: str, accuracy: int = 10
         F.percentile_approx("ext_source_3", 0.5, accuracy).alias("median_ext3"))
 
 
-def approx_seller_heavy_hitters(spark: SparkSession, data_dir: str, min_share_pct: float = 1.0) -> DataFrame:
+def approx_seller_heavy_hitters(spark: SparkSession, data_dir: str, min_share_pct: float = 1.0,
+                                tracked: int = 20_000) -> DataFrame:
     """Partners holding at least ``min_share_pct`` of applications.
 
-    One scan with map-side partial counts per seller (each task holds only the
-    sellers it sees and spills if needed), one shuffle of those partial
-    counts, and the total row count as a literal. The shares are exact, so every seller at or
-    above the threshold is reported and none below it.
+    One scan with a frequent-items sketch that tracks ``tracked`` sellers, so
+    memory is bounded however many there are. The sketch never estimates too
+    low, so no seller above the share is missed; it is exact while it can track
+    all sellers.
     """
-    apps = _apps(spark, data_dir).select("seller_id")
-    per = apps.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = profiling.row_total(apps)
-    share = F.lit(100.0) * F.col("_n") / F.lit(float(total))
-    return (per.select("seller_id", share.alias("est_share_pct"))
+    most = min(int(100 / min_share_pct) * 2 + 1, tracked)
+    top = _apps(spark, data_dir).agg(F.expr(f"approx_top_k(seller_id, {most}, {tracked})").alias("top"),
+                                     F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.inline("top")).select(F.col("item").alias("seller_id"), (F.lit(100.0) * F.col("count") / F.col("n")).alias("est_share_pct"))
             .where(F.col("est_share_pct") >= F.lit(min_share_pct)))
 
 
