@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 
 # Distinct words whose ids a Python worker remembers between batches.
 REMEMBERED_WORDS = 400_000
+GAP = "\x01"
+LETTERS = frozenset(ascii_letters)  # other letters may turn into several characters
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -61,23 +64,49 @@ class WordEncoder:
     """Encodes texts with the ``tokenizers`` library.
 
     For tokenizers that drop white space the ids of a text are those of its
-    words in order, so each distinct word goes through the library once.
+    words in order, so each distinct word goes through the library once. A
+    punctuation mark after a plain letter counts as a word of its own if the
+    tokenizer always parts the two.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
         self.split = drops_white_space(self.tokenizer)
         self.known: dict[str, bytes] = {}
+        self.marks = {"": b""}
+        if self.split and self.tokenizer.pre_tokenizer:
+            added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+            parted = [m for m in ".,;:!?" if m not in added and len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a" + m)) == 2]
+            self.marks.update(zip(parted, self._each(parted)))
+
+    def _each(self, words: list[str]) -> list[bytes]:
+        """The ids of every word, from one call for each."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _joined(self, words: list[str]) -> list[bytes]:
+        """The ids of every word, from one text in which a control character
+        stands between words. This costs less than a call for each word."""
+        if not any(GAP in w for w in words):
+            ids, gap = (np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in (f" {GAP} ".join(words), GAP))
+            gaps = np.flatnonzero(ids == gap[0]) if len(gap) == 1 else gap
+            if len(gap) == 1 and len(gaps) == len(words) - 1:
+                data, edges = ids.tobytes(), [-4, *(4 * gaps).tolist(), 4 * len(ids)]
+                return [data[a + 4:b] for a, b in zip(edges, edges[1:])]
+        return self._each(words)
 
     def _codes(self, words: list[str]) -> list[bytes]:
-        codes = [self.known.get(w) for w in words]
-        missing = [i for i, c in enumerate(codes) if c is None]
-        encoded = self.tokenizer.encode_batch_fast([words[i] for i in missing], add_special_tokens=False)
-        for i, e in zip(missing, encoded):
-            codes[i] = array("I", e.ids).tobytes()
+        if not self.split:
+            return self._each(words)
+        marks = [w[-1] if w[-1] in self.marks and w[-2:-1] in LETTERS else "" for w in words]
+        words = [w[:-1] if m else w for w, m in zip(words, marks)]
+        missing = [w for w in dict.fromkeys(words) if w not in self.known]
+        new = {}
+        for i in range(0, len(missing), 1000):
+            new.update(zip(missing[i:i + 1000], self._joined(missing[i:i + 1000])))
+        codes = [(new[w] if w in new else self.known[w]) + self.marks[m] for w, m in zip(words, marks)]
         # Frequent words come early and stay; once the memory is full, rare ones are encoded each time.
-        if self.split and len(self.known) < REMEMBERED_WORDS:
-            self.known.update((words[i], codes[i]) for i in missing)
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known.update(new)
         return codes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,11 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm import packing, queries, token_counts, token_files
-from scorewright.llm.tokens import load_tokenizer, tokenizer_json
+from scorewright.llm.tokens import WordEncoder, load_tokenizer, tokenizer_json
 from tests.conftest import SMALL_DIR
 
 SPEC = tokenizer_json()
@@ -44,6 +45,14 @@ def test_counts_of_odd_texts(odd_documents, name):
     assert sorted((r[:3] for r in got), key=str) == sorted(want, key=str)
 
 
+def test_ids_of_odd_words():
+    # Made-up words: marks after letters that expand, special strings, control characters.
+    texts = ["", None, "a,b c, don't, it's. <|endoftext|>, <|endoftext|>a. .. , 5,", "x\x01y \x01 z.", "\x01",
+             "\u0130, \u00df. e\u0301, \u0958. \ufb01, \u00a0. a\u2028,", "<|endoftext|", "a' s. 'S, o'S?"]
+    ids, offsets = WordEncoder(SPEC).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library_ids(t) for t in texts]
+
+
 def check_packing(rows, documents, size, end_id):
     """Every id once, in order, in sequences without gaps or overflow."""
     pieces, sequences = {}, {}
