@@ -9,8 +9,6 @@ quarantine outputs are two partition-pruned scans of one parse.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,24 +20,16 @@ from scorewright.plans.layers import ACTIVE_SCORECARD, fresh_layers, layers
 from scorewright.schemas import FACT_COLUMNS, LANDING_FIELDS
 from scorewright.session import new_work_dir
 from scorewright.sources import csv_drops
-from scorewright.sources.tables import read_table, table_path
+from scorewright.sources.tables import read_table, table_path, table_signature
 
 _PARSED: dict = {}
 
 
-def _signature(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (None, None)
-
-
 def parsed_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified CSV lines of a folder, parsed once per session and
     stored partitioned by status ('valid' or 'quarantined')."""
     path = table_path(data_dir, "csv_drops")
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(path))
+    key = (spark.sparkContext.applicationId, table_signature(spark, path))
     got = _PARSED.get(key)
     if got is None:
         out = f"{new_work_dir(spark, 'intake')}/classified"

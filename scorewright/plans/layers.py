@@ -10,7 +10,6 @@ and reused by every report on top of them; a change to the input files
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +20,11 @@ from scorewright.operators import scoring, silver as silver_ops, star as star_op
 from scorewright.operators.isotonic import isotonic_blocks
 from scorewright.operators.scoring import Cutoffs
 from scorewright.session import new_work_dir
-from scorewright.sources.tables import read_table, table_path, write_and_read
+from scorewright.sources.tables import read_table, table_path, table_signature, write_and_read
 
 ACTIVE_SCORECARD = "v2"
 
 
-def _signature(data_dir: str, tables: tuple[str, ...]) -> tuple:
-    sig = []
-    for t in tables:
-        p = table_path(data_dir, t)
-        try:
-            st = os.stat(p)
-            sig.append((t, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((t, None, None))
-    return tuple(sig)
-
-
 @dataclass
 class Layers:
     spark: SparkSession
@@ -129,7 +116,7 @@ _CACHE: dict = {}
 def layers(spark: SparkSession, data_dir: str) -> Layers:
     """The layers of an input folder for this session (built lazily)."""
     tables = ("loan_applications", "scorecards")
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(data_dir, tables))
+    key = (spark.sparkContext.applicationId, data_dir, tuple(table_signature(spark, table_path(data_dir, t)) for t in tables))
     got = _CACHE.get(key)
     if got is None:
         got = Layers(spark, data_dir, new_work_dir(spark, "layers"))

@@ -2,7 +2,8 @@
 rescoring after corrections.
 
 Each job keeps its state as a :class:`~scorewright.sources.tables.VersionedTable`
-in a run folder under the session's shared checkpoint folder: a merge writes
+in ``state_dir``, or else in a new folder under the session's shared checkpoint
+folder: a merge writes
 the next version beside the current one and only then becomes current, so a
 stop in the middle of a write leaves the previous state readable, and merging
 the same feed again writes an equal version. Records that refer to unknown
@@ -22,67 +23,80 @@ from scorewright.session import new_work_dir
 from scorewright.sources.tables import VersionedTable, read_table
 
 
+def with_held(feed: DataFrame, held: VersionedTable) -> DataFrame:
+    """A feed together with the records kept from earlier feeds."""
+    before = held.current()
+    return feed if before is None else feed.unionByName(before, allowMissingColumns=True)
+
+
 class CurrentApplications:
-    """The current application table of one run folder.
+    """The current application table of one state folder.
 
-    ``start`` stores the base state (latest landed row per id); ``merge``
-    applies a correction feed and appends the not-applied corrections to
-    the quarantine folder.
+    ``start`` stores the base state (latest landed row per id). ``merge``
+    stores the last correction per id over all feeds so far and derives the
+    current table from both, so neither the order of feeds nor a repeated feed
+    matters. Corrections of ids that the base lacks are quarantined, each once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.root}/applications")
+        self.base, self.corrections, self.table, self.quarantine = (
+            VersionedTable(spark, f"{self.root}/{name}") for name in ("base", "corrections", "applications", "quarantine"))
 
     def start(self, applications: DataFrame) -> DataFrame:
-        return self.table.replace(merge.current_applications(applications))
+        return self.base.replace(merge.current_applications(applications))
 
     def merge(self, corrections: DataFrame) -> DataFrame:
-        current = self.table.current()
-        if current is None:
-            raise ValueError(f"no current application table under {self.root}")
-        merged, orphans = merge.apply_corrections(current, corrections)
-        orphans.write.mode("append").parquet(f"{self.root}/quarantine")
+        base = self.base.current()
+        if base is None:
+            raise ValueError(f"no base application table under {self.root}")
+        last = self.corrections.replace(merge.last_corrections(with_held(corrections, self.corrections)))
+        unknown = with_held(corrections, self.quarantine).join(base.select("sk_id_curr"), "sk_id_curr", "left_anti")
+        self.quarantine.replace(unknown.distinct())
+        merged, _ = merge.apply_corrections(base, last)
         return self.table.replace(merged)
 
 
-def merged_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base state of the application table with the correction feed merged in."""
-    state = CurrentApplications(spark, new_work_dir(spark, "corrections"))
+def merged_applications(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Base state of the application table with the correction feed merged
+    in. Feeds merged before under the same ``state_dir`` still count."""
+    state = CurrentApplications(spark, state_dir or new_work_dir(spark, "corrections"))
     state.start(read_table(spark, data_dir, "loan_applications"))
     return state.merge(read_table(spark, data_dir, "application_corrections"))
 
 
-def application_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def application_correction_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One current row per application after the correction feed: upserts
     replace the carried fields, deletes remove the application."""
-    return merged_applications(spark, data_dir).select(*APPLICATION_COLUMNS)
+    return merged_applications(spark, data_dir, state_dir).select(*APPLICATION_COLUMNS)
 
 
 class CurrentOutcomes:
-    """The stored current outcome per application of one run folder."""
+    """The stored current outcome per application of one state folder.
+    Outcomes of unknown applications are quarantined, each once, and merged
+    as soon as their application is known."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.root}/outcomes")
+        self.table, self.quarantine = (VersionedTable(spark, f"{root.rstrip('/')}/{name}") for name in ("outcomes", "quarantine"))
 
     def upsert(self, feed: DataFrame, known_ids: DataFrame) -> DataFrame:
-        merged, orphans = merge.upsert_outcomes(self.table.current(), feed, known_ids)
-        orphans.write.mode("append").parquet(f"{self.root}/quarantine")
-        return self.table.replace(merged)
+        merged, unknown = merge.upsert_outcomes(self.table.current(), with_held(feed, self.quarantine), known_ids)
+        current = self.table.replace(merged)
+        self.quarantine.replace(unknown.distinct())
+        return current
 
 
-def current_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome feed merged into an empty outcome table."""
+def current_outcomes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The outcome feed merged into the outcomes stored under ``state_dir``,
+    or into an empty table."""
     known = read_table(spark, data_dir, "loan_applications").select("sk_id_curr").distinct()
-    state = CurrentOutcomes(spark, new_work_dir(spark, "outcomes"))
+    state = CurrentOutcomes(spark, state_dir or new_work_dir(spark, "outcomes"))
     return state.upsert(read_table(spark, data_dir, "outcome_updates"), known)
 
 
-def outcome_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_label_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One current repayment outcome per known application."""
-    return current_outcomes(spark, data_dir).select(*merge.OUTCOME_COLUMNS)
+    return current_outcomes(spark, data_dir, state_dir).select(*merge.OUTCOME_COLUMNS)
 
 
 def fact_outcome_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from scorewright.operators import merge
 from scorewright.operators.keys import with_dense_key
+from scorewright.plans.merge_jobs import CurrentApplications, CurrentOutcomes
 from scorewright.schemas import APPLICATION_SCHEMA
+from scorewright.sources.tables import VersionedTable
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -86,3 +88,41 @@ def test_dense_keys_are_one_to_n_in_order_with_a_hot_value(spark):
     values = [r.k for r in by_key]
     assert values[:5] == [None] * 5
     assert values[5:] == sorted(values[5:])
+
+
+def test_feeds_merge_alike_in_any_order_and_repeated(spark, tmp_path):
+    hour = dt.timedelta(hours=1)
+    base = spark.createDataFrame([app_row(i) for i in (1, 2, 3)], APPLICATION_SCHEMA)
+    none = (None,) * 7
+    old = [(1, 1, "upsert", T0, "Cash loans", 1.0, 1.0, 1.0, -1, 0.5, 0.5), (2, 2, "delete", T0, *none), (3, 9, "delete", T0, *none)]
+    new = [(4, 1, "upsert", T0 + hour, "Cash loans", 7.0, 1.0, 1.0, -1, 0.5, 0.5),
+           (5, 2, "upsert", T0 + hour, "Cash loans", 8.0, 1.0, 1.0, -1, 0.5, 0.5), (6, 3, "delete", T0 + hour, *none)]
+    for name, feeds in {"whole": [old + new], "split": [old, new], "late": [new, old], "repeated": [new, old, old, new]}.items():
+        state = CurrentApplications(spark, str(tmp_path / name))
+        state.start(base)
+        for feed in feeds:
+            current = state.merge(spark.createDataFrame(feed, CORR))
+        assert {r.sk_id_curr: r.amt_income_total for r in current.collect()} == {1: 7.0, 2: 8.0}, name
+        assert [r.correction_id for r in state.quarantine.current().collect()] == [3], name
+
+
+def test_quarantined_outcomes_count_once_and_join_later(spark, tmp_path):
+    feed = spark.createDataFrame([(1, 5, T0, 1, 90, "servicing"), (2, 6, T0, 0, 0, "servicing")],
+                                 "outcome_id long, sk_id_curr long, observed_at timestamp, target int, days_past_due int, source string")
+    ids = lambda *known: spark.createDataFrame([(i,) for i in known], "sk_id_curr long")
+    state = CurrentOutcomes(spark, str(tmp_path))
+    for _ in range(2):
+        assert [r.sk_id_curr for r in state.upsert(feed, ids(5)).collect()] == [5]
+        assert [r.sk_id_curr for r in state.quarantine.current().collect()] == [6]
+    assert sorted(r.sk_id_curr for r in state.upsert(feed.limit(0), ids(5, 6)).collect()) == [5, 6]
+    assert state.quarantine.current().count() == 0
+
+
+def test_half_written_version_is_not_current(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    assert table.current() is None
+    table.replace(spark.range(3))
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.root}/version=1")
+    assert table.versions() == [0] and table.current().count() == 3
+    assert table.replace(spark.range(5)).count() == 5
+    assert table.versions() == [0, 2] and table.current().count() == 5
