@@ -7,22 +7,18 @@ defaults and non-defaults, it is
 
     sum over scores s of pos(s) * (neg below s + neg(s) / 2) / (P * N).
 
-"neg below s" is a running count along the score order. A window over each
-group would put a whole group in one task, so the running count is built as
-the dense keys are: the reduced rows are range-partitioned on (group, score)
-and checkpointed, each partition counts cumulatively within its own slice,
-and the non-defaults of earlier slices of the same group are added as an
-offset from a small table with one row per (slice, group), which is
-broadcast. All counts are integers, so the result is exact.
+"neg below s" is a running total along the score order, which is built over
+range partitions so that no group is gathered in one task. All counts are
+integers, so the result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import col
-from scorewright.session import ensure_checkpoint_dir
+from scorewright.operators.running import with_earlier
 
 
 def auc_by_group(df: DataFrame, score: str, label: str, group: str | Column, group_name: str,
@@ -32,9 +28,6 @@ def auc_by_group(df: DataFrame, score: str, label: str, group: str | Column, gro
     Rows with a NULL or NaN score or a NULL label are left out; ``auc`` is
     NULL unless the group has both defaults and non-defaults.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     s = F.col(score).cast("double")
     y = F.col(label).cast("long")
     used = df.where(s.isNotNull() & ~F.isnan(s) & y.isNotNull()).select(
@@ -42,19 +35,9 @@ def auc_by_group(df: DataFrame, score: str, label: str, group: str | Column, gro
     per_score = used.groupBy(group_name, "_s").agg(
         F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("_neg"))
-    ranged = (per_score.repartitionByRange(n_parts, group_name, "_s")
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    within = Window.partitionBy("_part", group_name).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    slices = ranged.groupBy("_part", group_name).agg(F.sum("_neg").alias("_slice_neg"))
-    earlier = Window.partitionBy(group_name).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_part", group_name,
-                            F.coalesce(F.sum("_slice_neg").over(earlier), F.lit(0)).alias("_off"))
-    below = F.col("_off") + F.coalesce(F.sum("_neg").over(within), F.lit(0))
-    pairs = (ranged.join(F.broadcast(offsets), ["_part", group_name])
-             .select(group_name, "_pos", "_neg",
-                     (F.col("_pos").cast("double") * (below.cast("double") + F.col("_neg") / F.lit(2.0)))
-                     .alias("_won")))
+    pairs = with_earlier(per_score, group_name, "_s", ["_neg"], partitions=partitions).select(
+        group_name, "_pos", "_neg",
+        (F.col("_pos").cast("double") * (F.col("earlier__neg").cast("double") + F.col("_neg") / F.lit(2.0))).alias("_won"))
     totals = pairs.groupBy(group_name).agg(F.sum("_pos").alias("defaults"), F.sum("_neg").alias("_n"),
                                            F.sum("_won").alias("_won"))
     both = (F.col("defaults") > 0) & (F.col("_n") > 0)

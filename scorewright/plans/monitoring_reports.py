@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.columns import band_rank, rate_pct, utc_month
 from scorewright.operators.ranking import auc_by_group
+from scorewright.operators.running import with_earlier
 from scorewright.operators.stability import psi_by_group
 from scorewright.plans.layers import layers
 from scorewright.plans.views_sql import SCORED_CTE
@@ -215,3 +216,73 @@ a AS (SELECT month, applicants, defaults,
                   THEN (rank_sum - defaults * (defaults + 1) / 2.0) / (defaults * (applicants - defaults)) END AS auc
       FROM g)
 SELECT month, applicants, defaults, auc, 2 * auc - 1 AS gini FROM a ORDER BY month""")
+
+
+MIN_SELLER_OUTCOMES = 10
+
+
+def seller_score_auc(spark: SparkSession, data_dir: str, min_outcomes: int = MIN_SELLER_OUTCOMES) -> DataFrame:
+    """Exact area under the ROC curve of the active score within each
+    point-of-sale partner that has at least ``min_outcomes`` repaid and as
+    many defaulted applications. Near 0.5 the score does not rank the
+    partner's applicants. Applications without a partner count as one."""
+    areas = auc_by_group(layers(spark, data_dir).scored(), "risk_score", "target", "seller_id", "seller_id")
+    return (areas.select("seller_id", (F.col("applicants") - F.col("defaults")).alias("repaid"), "defaults", "auc")
+            .where((F.col("repaid") >= min_outcomes) & (F.col("defaults") >= min_outcomes)))
+
+
+SELLER_SCORE_AUC_SQL = ("WITH " + SCORED_CTE + """,
+u AS (SELECT seller_id, risk_score, target FROM scored WHERE risk_score IS NOT NULL AND target IS NOT NULL),
+r AS (SELECT seller_id, target, rank() OVER (PARTITION BY seller_id ORDER BY risk_score) AS rk,
+             count(*) OVER (PARTITION BY seller_id, risk_score) AS ties FROM u),
+g AS (SELECT seller_id, count(*) FILTER (WHERE target = 0) AS repaid, count(*) FILTER (WHERE target = 1) AS defaults,
+             sum(CASE WHEN target = 1 THEN rk + (ties - 1) / 2.0 END) AS rank_sum
+      FROM r GROUP BY seller_id)
+SELECT seller_id, repaid, defaults, (rank_sum - defaults * (defaults + 1) / 2.0) / (defaults * repaid) AS auc
+FROM g WHERE repaid >= 10 AND defaults >= 10""")
+
+
+def approval_cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad debt against lost business if only the safest 1, 2, .. 100 percent
+    of applications with a known outcome were approved.
+
+    A cut-off is the smallest score that at least that share scores at or
+    below, and equal scores are decided alike. Rows are first reduced to one
+    per score; running totals along the scores then give every cut-off at once.
+    """
+    bad = F.col("target") == 1
+    credit = F.coalesce("amt_credit", F.lit(0.0))
+    per_score = (layers(spark, data_dir).scored().where("risk_score is not null and target is not null")
+                 .groupBy(F.lit(0).alias("all"), "risk_score")
+                 .agg(F.count(F.when(bad, 1)).alias("bad"), F.count(F.when(~bad, 1)).alias("good"),
+                      F.sum(F.when(bad, credit).otherwise(0.0)).alias("bad_credit"),
+                      F.sum(F.when(~bad, credit).otherwise(0.0)).alias("good_credit")))
+    sums = ["bad", "good", "bad_credit", "good_credit"]
+    steps = with_earlier(per_score, "all", "risk_score", sums)
+    total = steps.agg(*[F.sum(c).alias(c) for c in sums]).first()
+    n = (total["bad"] or 0) + (total["good"] or 0) or 1  # without rows the result is empty
+    upto = {c: F.col(c) + F.col(f"earlier_{c}") for c in sums}
+    first = F.floor(F.lit(100) * (F.col("earlier_bad") + F.col("earlier_good")) / F.lit(n)) + 1
+    last = F.floor(F.lit(100) * (upto["bad"] + upto["good"]) / F.lit(n))
+    rejected = F.lit(total["good"]) - upto["good"]
+    return (steps.where(first <= last)
+            .select(F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("approval_pct"),
+                    F.col("risk_score").alias("cutoff"), (upto["bad"] + upto["good"]).alias("approved"),
+                    upto["bad"].alias("bad_approved"), rejected.alias("good_rejected"),
+                    upto["bad_credit"].alias("bad_credit"),
+                    F.when(rejected > 0, F.lit(total["good_credit"]) - upto["good_credit"]).otherwise(0.0).alias("lost_credit"))
+            .orderBy("approval_pct"))
+
+
+APPROVAL_CUTOFF_TRADEOFF_SQL = ("WITH " + SCORED_CTE + """,
+u AS (SELECT risk_score, target, coalesce(amt_credit, 0) AS credit
+      FROM scored WHERE risk_score IS NOT NULL AND target IS NOT NULL),
+cum AS (SELECT risk_score, count(*) OVER (ORDER BY risk_score) AS upto, count(*) OVER () AS n FROM u),
+cut AS (SELECT CAST(p.range AS INTEGER) AS approval_pct, min(risk_score) AS cutoff
+        FROM range(1, 101) p JOIN cum ON 100 * upto >= p.range * n GROUP BY p.range)
+SELECT approval_pct, cutoff, count(*) FILTER (WHERE risk_score <= cutoff) AS approved,
+       count(*) FILTER (WHERE risk_score <= cutoff AND target = 1) AS bad_approved,
+       count(*) FILTER (WHERE risk_score > cutoff AND target = 0) AS good_rejected,
+       coalesce(sum(credit) FILTER (WHERE risk_score <= cutoff AND target = 1), 0) AS bad_credit,
+       coalesce(sum(credit) FILTER (WHERE risk_score > cutoff AND target = 0), 0) AS lost_credit
+FROM cut CROSS JOIN u GROUP BY approval_pct, cutoff ORDER BY approval_pct""")

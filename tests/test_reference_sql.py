@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from scorewright.plans import gold_reports, merge_jobs, monitoring_reports, raw_reports, scoring_reports
+from scorewright.plans import applicant_reports, gold_reports, merge_jobs, monitoring_reports, raw_reports, scoring_reports
 from tests.conftest import ODD_DIR, SMALL_DIR, assert_same_rows, duck_views
 
 JOBS = [
@@ -67,6 +67,13 @@ JOBS = [
     ("seller_band_mix", monitoring_reports.seller_band_mix, monitoring_reports.SELLER_BAND_MIX_SQL),
     ("band_rate_confidence", monitoring_reports.band_rate_confidence, monitoring_reports.BAND_RATE_CONFIDENCE_SQL),
     ("score_auc_by_month", monitoring_reports.score_auc_by_month, monitoring_reports.SCORE_AUC_BY_MONTH_SQL),
+    ("seller_score_auc", monitoring_reports.seller_score_auc, monitoring_reports.SELLER_SCORE_AUC_SQL),
+    ("approval_cutoff_tradeoff", monitoring_reports.approval_cutoff_tradeoff,
+     monitoring_reports.APPROVAL_CUTOFF_TRADEOFF_SQL),
+    ("band_transition_by_month", applicant_reports.band_transition_by_month,
+     applicant_reports.BAND_TRANSITION_BY_MONTH_SQL),
+    ("applicant_history_features", applicant_reports.applicant_history_features,
+     applicant_reports.APPLICANT_HISTORY_FEATURES_SQL),
     ("dim_loan_type", gold_reports.dim_loan_type, gold_reports.DIM_LOAN_TYPE_SQL),
     ("band_by_contract_summary", gold_reports.band_by_contract_summary, gold_reports.BAND_BY_CONTRACT_SUMMARY_SQL),
     ("fact_row_reconciliation", gold_reports.fact_row_reconciliation, gold_reports.FACT_ROW_RECONCILIATION_SQL),
