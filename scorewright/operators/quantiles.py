@@ -28,8 +28,9 @@ selection by histogram refinement:
    its maximum is resolved at once, so heavy ties cost nothing.
 
 Only histograms of bounded size reach the driver; no group is gathered in one
-task. Groups must be few (months, scorecards), because the driver keeps one
-small state record per group and rank.
+task. The driver keeps one small state record per group and rank, so this suits
+groups that the caller names (scorecards, columns). For groups that come from
+the data, ``quantiles_by_group`` keeps everything in DataFrames.
 """
 
 from __future__ import annotations
@@ -41,12 +42,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorewright.operators.running import with_earlier
+
 DEFAULT_BINS = 1024
 DEFAULT_FETCH_LIMIT = 4096
 DEFAULT_ACCURACY = 10000
 # Bracket half-width in units of the sketch's rank error (1 / accuracy).
 BRACKET_WIDTH = 3.0
-MAX_GROUPS = 5000
 
 
 @dataclass
@@ -139,8 +141,6 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
     stats = base.groupBy(*keys).agg(F.count("_v").alias("_n"), F.min("_v").alias("_lo"),
                                     F.max("_v").alias("_hi"),
                                     F.percentile_approx("_v", levels, accuracy).alias("_approx")).collect()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"exact_quantiles supports at most {MAX_GROUPS} groups, got {len(stats)}")
 
     values: dict[tuple, float] = {}
     plan: dict[tuple, list[tuple[int, float]]] = {}
@@ -273,12 +273,36 @@ def _refine(base: DataFrame, keys: list[str], key_fields: list[T.StructField], s
     return narrower
 
 
-def quantile_frame(spark, results: dict[tuple, list], by_fields: list[T.StructField],
-                   names: list[str]) -> DataFrame:
-    """Turn the result of :func:`exact_quantiles` into a small DataFrame."""
-    schema = T.StructType(list(by_fields) + [T.StructField(n, T.DoubleType()) for n in names])
-    rows = [list(g) + list(qs) for g, qs in results.items()]
-    return spark.createDataFrame(rows, schema)
+def quantiles_by_group(df: DataFrame, value: str, group: str, levels: dict[str, float]) -> DataFrame:
+    """One row per group with its exact interpolated quantiles, for any number
+    of groups: ``levels`` maps each new column to its level.
+
+    NULL and NaN values are ignored, and a group without values is absent.
+    Rows are reduced to one per distinct value, and running counts tell which
+    value holds a wanted rank. Only those few rows meet in the last step.
+    """
+    values = (df.select(F.col(group), F.col(value).cast("double").alias("_v")).where("_v is not null and not isnan(_v)")
+              .groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    steps = with_earlier(values, group, "_v", ["_n"])
+    sizes = steps.groupBy(F.col(group).alias("_group")).agg(F.sum("_n").alias("_size"))
+    ranked = steps.join(sizes, F.col(group).eqNullSafe(F.col("_group")))
+
+    def at(rank: Column) -> Column:
+        return (rank >= F.col("earlier__n")) & (rank < F.col("earlier__n") + F.col("_n"))
+
+    last = F.col("_size") - 1
+    place = {name: F.lit(float(p)) * last for name, p in levels.items()}
+    low = {name: F.floor(x) for name, x in place.items()}
+    high = {name: F.least(x + 1, last) for name, x in low.items()}
+    wanted = F.lit(False)
+    for name in levels:
+        wanted = wanted | at(low[name]) | at(high[name])
+    found = ranked.where(wanted).groupBy(group).agg(
+        *[F.max(F.when(at(low[n]), F.col("_v"))).alias(f"_low_{n}") for n in levels],
+        *[F.max(F.when(at(high[n]), F.col("_v"))).alias(f"_high_{n}") for n in levels],
+        *[F.max(place[n] - low[n]).alias(f"_part_{n}") for n in levels])
+    return found.select(group, *[(F.col(f"_low_{n}") + (F.col(f"_high_{n}") - F.col(f"_low_{n}")) * F.col(f"_part_{n}")).alias(n)
+                                 for n in levels])
 
 
 def global_quantiles(df: DataFrame, value: str | Column, probs: list[float], **kw) -> list[float | None]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.columns import band_from_cutoffs, utc_month
 from scorewright.functions.scorecard import load_scorecards, scorecard_by_name
 from scorewright.operators import profiling, scoring, validation
-from scorewright.operators.quantiles import exact_quantiles, global_quantiles
+from scorewright.operators.quantiles import global_quantiles, quantiles_by_group
 from scorewright.plans.layers import layers
 from scorewright.plans.views_sql import CARD_RATES_CTE, INTERPOLATED, SCORE_EXPR, SCORED_CTE, SILVER_CTE
 from scorewright.schemas import PUBLISHED_V2_CUTOFFS
@@ -396,15 +396,13 @@ def monthly_cutoff_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     of each month above the whole-table upper cut-off."""
     scored = layers(spark, data_dir).scored()
     by_month = scored.select(utc_month("application_ts").alias("month"), "risk_score")
-    per = exact_quantiles(by_month, "risk_score", [0.33, 0.67], by=["month"])
+    cuts = quantiles_by_group(by_month, "risk_score", "month", {"p33": 0.33, "p67": 0.67})
     g67 = global_quantiles(scored, "risk_score", [0.67])[0]
-    cuts = spark.createDataFrame([(g[0], q[0], q[1]) for g, q in per.items()],
-                                 "month date, p33 double, p67 double")
     s = F.col("risk_score")
     counts = by_month.groupBy("month").agg(
         F.count(s).alias("n_scored"),
         F.count(F.when(s > F.lit(g67).cast("double"), 1)).alias("_above"))
-    return (counts.join(F.broadcast(cuts), "month", "left")
+    return (counts.join(cuts, "month", "left")
             .select("month", F.col("n_scored").cast("long"), "p33", "p67",
                     F.when(F.col("n_scored") > 0, F.lit(100.0) * F.col("_above") / F.col("n_scored"))
                     .alias("share_above_global_p67_pct"))

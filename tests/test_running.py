@@ -1,4 +1,4 @@
-"""Running totals and application histories against brute force on rows built here."""
+"""Running totals, quantiles of many groups and application histories against brute force on rows built here."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from scorewright.operators.quantiles import quantiles_by_group
 from scorewright.operators.running import with_earlier
 from scorewright.plans.applicant_reports import earlier_applications
+from tests.test_quantiles_and_calibration import interpolated
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -29,6 +31,22 @@ def test_totals_of_an_empty_table(spark):
     assert with_earlier(df, "k", "at", ["n"]).collect() == []
 
 
+def test_quantiles_of_thousands_of_groups(spark):
+    rnd = random.Random(5)
+    rows = [(g, float(rnd.randrange(50))) for g in range(6000) for _ in range(1 + g % 4)]
+    rows += [(None, float(rnd.randrange(500))) for _ in range(3000)]
+    odd = [(1, None), (2, float("nan")), (-1, None)]
+    df = spark.createDataFrame(rows + odd, "g long, v double")
+    got = {r["g"]: (r["low"], r["mid"], r["top"]) for r in
+           quantiles_by_group(df, "v", "g", {"low": 0.33, "mid": 0.5, "top": 1.0}).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert got[g] == pytest.approx([interpolated(sorted(values), p) for p in (0.33, 0.5, 1.0)], rel=1e-12)
+
+
 def test_history_holds_only_what_was_known(spark):
     start = datetime(2024, 1, 1)
     day = lambda n: start + timedelta(days=n)
