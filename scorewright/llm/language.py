@@ -3,7 +3,7 @@
 A text becomes a vector of hashed byte trigrams, weighted by TF-IDF and scaled
 to length one. Every language has several centroids, found by clustering its
 labelled texts; the centroid with the largest cosine names the language. A text
-farther from its centroid than that centroid's radius is rejected.
+much less alike to its centroid than labelled texts of its length is rejected.
 """
 
 from __future__ import annotations
@@ -21,10 +21,14 @@ FEATURES = 8192
 BLOCK = 512  # texts whose vectors are held at a time
 UNKNOWN = "und"
 # A text is rejected if it is less than this fraction as alike to its centroid
-# as the least alike text of the training sample. Texts with fewer distinct
-# trigrams than FULL_TEXT are less alike to any centroid and get more leeway.
+# as labelled texts of like length, the least alike LOW of them left out. So a
+# few labelled texts that are junk don't widen what counts as a language.
 MARGIN = 0.3
-FULL_TEXT = 200
+LOW = 0.05
+LENGTHS = 14  # classes of length: powers of two of distinct trigrams
+LIKE_LENGTH = 100  # texts that a class needs for a quantile of its own
+# A centroid of fewer labelled texts than this share stands for outliers.
+LEAST_SHARE = 0.02
 
 _BYTES = np.full(256, 32, np.uint32)  # everything but letters counts as a blank
 _BYTES[128:] = np.arange(128, 256)
@@ -51,10 +55,10 @@ def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: unit centroids, and each one's least similarity to
-    a member. Seeds are chosen one by one, each the vector least like the
-    seeds before it among evenly spaced ones."""
+def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
+    """Unit centroids by spherical k-means, without those of a few outliers.
+    Seeds are chosen one by one, each the vector least like the seeds before
+    it among evenly spaced ones."""
     pick = np.linspace(0, len(vectors) - 1, min(len(vectors), 200)).astype(int)
     seeds = [vectors.mean(axis=0)]
     for _ in range(k - 1):
@@ -64,9 +68,29 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray,
         member = (vectors @ centroids.T).argmax(axis=1)
         sums = np.array([vectors[member == c].sum(axis=0) for c in np.unique(member)])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    return centroids[(sizes >= max(2, LEAST_SHARE * len(vectors))) | (sizes == sizes.max())]
+
+
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """Texts by the power of two nearest to their number of distinct trigrams."""
+    return np.rint(np.log2(np.maximum((counts > 0).sum(axis=1), 1))).astype(int)
+
+
+def usual_likeness(vectors: np.ndarray, lengths: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """How alike to each centroid its texts of every length class are, by a low
+    quantile. Where a centroid has few texts of a class, those of the whole
+    language count, and where these are few, also the nearest classes."""
     similar = vectors @ centroids.T
     member, best = similar.argmax(axis=1), similar.max(axis=1)
-    return centroids, np.array([best[member == c].min() if (member == c).any() else 1.0 for c in range(len(centroids))])
+    usual = np.empty((len(centroids), LENGTHS))
+    for length in range(LENGTHS):
+        away = np.abs(lengths - length)
+        near = away <= np.sort(away)[:LIKE_LENGTH][-1]
+        for c in range(len(centroids)):
+            own = (away == 0) & (member == c)
+            usual[c, length] = np.quantile(best[own if own.sum() >= LIKE_LENGTH else near], LOW)
+    return usual
 
 
 def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 2000) -> dict:
@@ -91,16 +115,20 @@ def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 2000
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32) + 1
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.concatenate([unit_vectors(c, idf) for _, c in trigram_counts(pa.array(rows["text"], pa.string()))])
-        found, least = cluster(vectors[vectors.any(axis=1)], centroids) if vectors.any() else (np.empty((0, 0)), [])
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.astype("<f4").tobytes() for c in found], "least": least})
+        parts = [(unit_vectors(c, idf), length_class(c)) for _, c in trigram_counts(pa.array(rows["text"], pa.string()))]
+        vectors, lengths = map(np.concatenate, zip(*parts))
+        filled = vectors.any(axis=1)
+        vectors, lengths = vectors[filled], lengths[filled]
+        found = cluster(vectors, centroids) if len(vectors) else np.empty((0, FEATURES))
+        usual = usual_likeness(vectors, lengths, found) if len(vectors) else []
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.astype("<f4").tobytes() for c in found], "usual": list(usual)})
 
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     sample = labelled.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(float(1 << 30) * sample_per_language) / F.col("rows"))
-    rows = sample.select("lang", "text").groupBy("lang").applyInPandas(learn, "lang string, centroid binary, least double").collect()
+    rows = sample.select("lang", "text").groupBy("lang").applyInPandas(learn, "lang string, centroid binary, usual array<double>").collect()
     rows.sort(key=lambda r: (r.lang, bytes(r.centroid)))
-    return {"idf": idf, "languages": [r.lang for r in rows], "least": np.array([r.least for r in rows]),
+    return {"idf": idf, "languages": [r.lang for r in rows], "usual": np.array([r.usual for r in rows]).reshape(-1, LENGTHS),
             "centroids": np.array([np.frombuffer(r.centroid, "<f4") for r in rows]).reshape(-1, FEATURES)}
 
 
@@ -124,17 +152,16 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
                 best = similar.argmax(axis=1) if len(names) else np.zeros(len(counts), int)
                 by_lang = np.stack([similar[:, number == i].max(axis=1) for i in range(len(names))], axis=1) if len(names) else np.zeros((len(counts), 1))
                 ranked = np.sort(np.column_stack((by_lang, np.zeros(len(counts)))), axis=1)
-                ascii_letters = counts.any(axis=1)
-                floor = MARGIN * np.sqrt(np.minimum((counts > 0).sum(axis=1) / FULL_TEXT, 1))
+                floor = MARGIN * model["usual"][best, length_class(counts)] if len(names) else np.zeros(len(counts))
                 for i in range(len(counts)):
-                    text = None if ascii_letters[i] and len(names) and (texts[first + i].as_py() or "")[:64].isascii() else texts[first + i].as_py() or ""
+                    text = None if counts[i].any() and len(names) and (texts[first + i].as_py() or "")[:64].isascii() else texts[first + i].as_py() or ""
                     if text is not None and (not len(names) or not any(map(str.isalpha, text))):
                         lang.append(UNKNOWN), score.append(0.0), rejected.append(True)
                         continue
                     top, second = float(ranked[i, -1]), float(ranked[i, -2])
                     lang.append(model["languages"][best[i]])
                     score.append(top / (top + second) if top > 0 else 0.0)
-                    rejected.append(bool(top < floor[i] * model["least"][best[i]]))
+                    rejected.append(bool(top < floor[i]))
             for (name, kind), values in zip(new.items(), (lang, score, rejected)):
                 part = part.append_column(name, pa.array(values, kind))
             yield part

@@ -1,8 +1,10 @@
 """Languages, toxicity, benchmark passages and personal data."""
 
+import base64
 import hashlib
 import random
 import re
+import string
 import zlib
 
 import pytest
@@ -32,6 +34,25 @@ def test_texts_unlike_every_language_are_rejected(spark, odd_documents):
     assert {r.lang_pred for r in language.identify(rows, unlabelled).collect()} == {"und"}
 
 
+def test_gibberish_of_any_length_is_rejected(spark):
+    # Made-up gibberish; some of it has a label, as junk in a corpus may have.
+    rng = random.Random(4)
+
+    def letters(n):
+        return " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randrange(2, 10))) for _ in range(n))
+
+    documents = spark.read.parquet(f"{DATA_ROOT}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    junk = [(10_000_000 + i, letters(300), lang) for i, lang in enumerate(["en", "en", "de", "fr", "es"])]
+    model = language.fit(documents.union(spark.createDataFrame(junk, documents.schema)))
+    texts = [letters(n) for n in (20, 50, 300, 1000, 3000)] + [base64.b64encode(rng.randbytes(n)).decode() for n in (300, 2250, 15_000)]
+    clean = ["The and of that with thing here.", "This is the other one.", "Que la casa es de los otros."]
+    rows = spark.createDataFrame(list(enumerate(texts + clean)), "doc_id long, text string")
+    got = [r.rejected for r in language.identify(rows, model).orderBy("doc_id").collect()]
+    assert got == [True] * len(texts) + [False] * len(clean)
+    labelled = language.identify(documents.where("length(text) > 20 and lang is not null"), model)
+    assert labelled.where("rejected").count() <= 0.01 * labelled.count()
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
