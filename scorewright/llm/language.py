@@ -146,6 +146,7 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
     def predict(batches):
         for part in text_slices(batches):
             texts = part.column("text")
+            latin = pc.fill_null(pc.match_substring_regex(texts, "[A-Za-z]"), False).to_pylist()
             lang, score, rejected = [], [], []
             for first, counts in trigram_counts(texts):
                 similar = unit_vectors(counts, model["idf"]) @ model["centroids"].T
@@ -154,8 +155,7 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
                 ranked = np.sort(np.column_stack((by_lang, np.zeros(len(counts)))), axis=1)
                 floor = MARGIN * model["usual"][best, length_class(counts)] if len(names) else np.zeros(len(counts))
                 for i in range(len(counts)):
-                    text = None if counts[i].any() and len(names) and (texts[first + i].as_py() or "")[:64].isascii() else texts[first + i].as_py() or ""
-                    if text is not None and (not len(names) or not any(map(str.isalpha, text))):
+                    if not len(names) or not (latin[first + i] or any(map(str.isalpha, texts[first + i].as_py() or ""))):
                         lang.append(UNKNOWN), score.append(0.0), rejected.append(True)
                         continue
                     top, second = float(ranked[i, -1]), float(ranked[i, -2])

@@ -34,6 +34,14 @@ def test_texts_unlike_every_language_are_rejected(spark, odd_documents):
     assert {r.lang_pred for r in language.identify(rows, unlabelled).collect()} == {"und"}
 
 
+def test_texts_without_letters_have_no_language(spark):
+    model = language.fit(spark.read.parquet(f"{SMALL_DIR}/documents.parquet"))
+    texts = ["1234567890 " * 30 + "€", "12 " * 30 + "– 😀 № 5", "1 " * 50 + "€ and the other", "1 " * 50 + "é"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.lang_pred == "und", r.score == 0) for r in language.identify(rows, model).orderBy("doc_id").collect()]
+    assert got == [(True, True)] * 2 + [(False, False)] * 2
+
+
 def test_gibberish_of_any_length_is_rejected(spark):
     # Made-up gibberish; some of it has a label, as junk in a corpus may have.
     rng = random.Random(4)
