@@ -8,6 +8,7 @@ All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewright.llm import decontamination, language, near_copies, packing, personal_data
 from scorewright.llm.batches import stored
@@ -21,16 +22,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where("not rejected").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row in ``_row``, as ids may repeat or be
+    null. The rows are stored, so that a key always means the same row."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def by_row(keyed: DataFrame) -> DataFrame:
+    """The texts with their row keys in place of doc_id."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_copies.near_copies(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest
+    id, or the first of those if the id repeats."""
+    keyed = with_row_keys(docs)
+    found = near_copies.near_copies(by_row(keyed)).where("doc_id != component_id")
+    copies = stored(found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")), "copies")
+    members = copies.union(copies.select("group", "group").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = keyed.select("_row", "doc_id").join(members, "_row").groupBy("group").agg(F.min(order).alias("first")).select("first._row")
+    dropped = stored(members.join(kept, "_row", "left_anti").select("_row"), "dropped-copies")
+    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    leaks = decontamination.find_contained_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows whose text contains an item of the benchmark."""
+    keyed = with_row_keys(docs)
+    leaks = decontamination.find_contained_items(by_row(keyed), read_table(spark, data_dir, "benchmark"))
+    leaks = stored(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return keyed.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
