@@ -58,9 +58,10 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, written_a
     records = pages.select(F.col("page_id").alias("record_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     records = records.withColumns({"payload_bytes": F.octet_length("html").cast("long"), "payload_digest": F.sha1("html")})
     headers = records.where("record_id is not null").select("record_id", "payload_bytes", "payload_digest")
-    revisits = stored(resolve_revisits(headers, min_bytes).where("refers_to is not null").select("record_id", "refers_to"),
-                      "revisits").distinct()
-    records = records.join(revisits, "record_id", "left")
+    revisits = stored(resolve_revisits(headers, min_bytes).where("refers_to is not null").select(
+        "record_id", "payload_digest", "refers_to"), "revisits").distinct()
+    # An id may repeat with another payload, which must be written.
+    records = records.join(revisits, ["record_id", "payload_digest"], "left")
 
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),

@@ -41,3 +41,13 @@ def test_odd_pages(spark, scratch_dir):
     assert stored.count("é".encode() * 500) == 2  # both rows of page 9 are originals
     warc.write_archives(pages.limit(0), f"{scratch_dir}/b")
     assert warc.read_archives(spark, f"{scratch_dir}/b").count() == 0
+
+
+def test_repeated_ids_with_other_payloads(spark, scratch_dir):
+    # Made-up pages: ids 1 and 2 occur with several payloads, some of which newer pages repeat.
+    a, b, c, d = (x * 1200 for x in "abcd")
+    rows = [(1, a), (1, b), (3, b), (2, a), (2, c), (2, d), (4, c), (5, a)]
+    warc.write_archives(spark.createDataFrame([(i, "u", t) for i, t in rows], "page_id long, url string, html string"), f"{scratch_dir}/a")
+    records = warc.read_archives(spark, f"{scratch_dir}/a").collect()
+    assert sorted((tuple(r[:5]) for r in records), key=str) == expected(rows)
+    assert sorted(bytes(r.payload).decode() for r in records if r.record_type == "response") == [a, b, c, d]
