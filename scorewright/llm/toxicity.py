@@ -3,8 +3,8 @@
 Levenshtein automata of all lexicon terms are intersected with the lexicon's
 trie: a state is the set of trie nodes that a word can have reached with so
 many edits. States are made when a word first needs them, so reading a word
-takes one lookup per character. The words around a hit tell a quoted term from
-a term that is used, and a logistic model weighs both.
+takes one lookup per character. The quotation marks of the whole text tell a
+quoted term from a term that is used, and a logistic model weighs both.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from scorewright.llm.batches import stored, text_slices
 from scorewright.llm.tokens import words_of
 
 FEATURES = ["used", "used_misspelled", "quoted", "quoted_misspelled", "share"]
-WINDOW = 12  # words before a hit that can open a quotation
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 QUOTES = re.compile(r'["“”„«»]')
+WORD = re.compile(r"[^ \t-\r]+")
+LEAD = re.compile(r"[\W_]*")
 
 
 class LexiconAutomaton:
@@ -120,6 +121,37 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = 1000, min_share: float =
     return terms, [r.word for r in harmless.collect()]
 
 
+def quotations(text: str) -> tuple[list[int], list[int]]:
+    """Where quotations start and where they end, each in ascending order.
+
+    A mark right before a word opens, one right after a word or its
+    punctuation closes; between blanks the mark's own direction decides. A
+    mark without a counterpart, as in 5" pipes, quotes nothing. A quotation
+    of several paragraphs may repeat its opening mark in each.
+    """
+    starts, ends, opened = [], [], []
+    for m in QUOTES.finditer(text):
+        before, after = text[max(m.start() - 1, 0):m.start()], text[m.end():m.end() + 1]
+        follows, precedes = before.isalnum() or before in tuple(".,;:!?…)"), after.isalnum()
+        opens = precedes if follows != precedes else m[0] in "„«" or m[0] not in "”»" and not opened
+        if not opens and opened:
+            starts.append(opened.pop())
+            ends.append(m.start())
+        elif opens and not (opened and before in ("\n", "\r")):
+            opened.append(m.start())
+    return sorted(starts), ends
+
+
+def are_quoted(text: str, words: np.ndarray) -> np.ndarray:
+    """Whether each of the words, given by number, is part of a quotation."""
+    starts, ends = quotations(text)
+    if not starts:
+        return np.zeros(len(words), bool)
+    begins = [m.start() for m in WORD.finditer(text)]
+    at = [LEAD.match(text, begins[w]).end() for w in words.tolist()]
+    return np.searchsorted(starts, at) > np.searchsorted(ends, at)
+
+
 def hit_features(texts: pa.Array, automaton: LexiconAutomaton, known: dict[str, int]) -> np.ndarray:
     """Counts of used and quoted hits, how many of each are misspelled, and
     the share of words that are hits. A misspelled hit counts like any other
@@ -135,13 +167,10 @@ def hit_features(texts: pa.Array, automaton: LexiconAutomaton, known: dict[str,
     hits = np.flatnonzero(edits[positions] >= 0) if len(words) else np.empty(0, int)
     rows = np.searchsorted(starts, hits, side="right") - 1
     features = np.zeros((len(texts), len(FEATURES)))
-    for at, row in zip(hits.tolist(), rows.tolist()):
-        before = "".join(words[p] + " " for p in positions[max(starts[row], at - WINDOW):at])
-        word = words[positions[at]]
-        opening = QUOTES.match(word) is not None
-        quoted = (len(QUOTES.findall(before)) + opening) % 2 == 1
-        features[row, 2 * quoted] += 1
-        features[row, 2 * quoted + 1] += edits[positions[at]] > 0
+    texts_hit, first = np.unique(rows, return_index=True)
+    for row, own in zip(texts_hit.tolist(), np.split(hits, first[1:])):
+        quoted, misspelled = are_quoted(texts[row].as_py(), own - starts[row]), edits[positions[own]] > 0
+        features[row, :4] = [(~quoted).sum(), (~quoted & misspelled).sum(), quoted.sum(), (quoted & misspelled).sum()]
     features[:, 4] = (features[:, 0] + features[:, 2]) / np.maximum(np.diff(starts), 1)
     features[:, :4] = np.log1p(features[:, :4])
     return features

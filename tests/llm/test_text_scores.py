@@ -7,6 +7,7 @@ import re
 import string
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from scorewright.llm import decontamination, language, personal_data, queries, toxicity
@@ -105,6 +106,18 @@ def test_quoted_and_misspelled_terms(spark):
     assert min(score[:2]) > 0.5 > max(score[2:])
 
 
+def test_quotations_of_any_length():
+    # Made-up sentences; "blockhead" is the only term.
+    automaton, many = toxicity.LexiconAutomaton(["blockhead"]), "one two three four five six " * 6
+    used = [f'"{many}end" you blockhead', f'he said "{many}." Blockhead!', 'a 5" pipe, you blockhead, and more', f'"stray {many} blockhead',
+            f"« {many} » blockhead", f'"a" {many} blockhead "b"']
+    quoted = [f'"{many} blockhead {many}"', f'he said: „{many} blockhead“ and left', f"« {many} blockhead {many} »", f"»{many} blockhead«",
+              f'"{many} “inner” blockhead {many}"', f'"{many}\n\n"blockhead {many}"', f'"{many}\n\n"{many}" and "blockhead"', f'„{many} blockhead"']
+    features = toxicity.hit_features(pa.array([None, *used, "", *quoted]), automaton, {})
+    hits = (features[:, [0, 2]] > 0).tolist()
+    assert hits == [[False, False]] + [[True, False]] * len(used) + [[False, False]] + [[False, True]] * len(quoted)
+
+
 def contained(documents, items, width=5, threshold=0.8):
     grams = lambda t: (lambda w: {tuple(w[i:i + width]) for i in range(len(w) - width + 1)})(re.findall(r"[^\W_]+", (t or "").lower()))
     wanted = {i: grams(t) for i, t in items if i is not None}
