@@ -4,7 +4,7 @@ A k-mer of a text's UTF-8 bytes is a closed syncmer if the smallest hash among
 its inner substrings belongs to the first or the last of them. The choice
 depends on the k-mer alone, so an edit changes only the anchors that it
 touches. A fingerprint keeps the anchors with the smallest hashes and their
-positions; two fingerprints are alike as far as common anchors come in the
+positions, the more the longer the text; two fingerprints are alike as far as common anchors come in the
 same order.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 INNER = 8  # bytes of an inner substring
 K = 15  # bytes of a k-mer, which holds 8 inner substrings
-ANCHORS = 64
+ANCHORS = 64  # that a fingerprint keeps at least, if there are so many
+ALWAYS = 1 << 28  # anchors with smaller hashes, one in 16, are all kept
 ROWS_PER_RANGE = 10_000
 
 SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -47,11 +48,13 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> str:
-    """Hex digits of hash and position of up to 64 anchors, smallest hashes
-    first; a repeated anchor counts at its first position."""
+    """Hex digits of hash and position of the 64 anchors with the smallest
+    hashes and of all below ``ALWAYS``, smallest first; a repeated anchor
+    counts at its first position."""
     hashes, at = anchors(text)
     hashes, first = np.unique(hashes, return_index=True)
-    pairs = np.column_stack((hashes[:ANCHORS], at[first[:ANCHORS]]))
+    kept = max(ANCHORS, int(np.searchsorted(hashes, np.uint32(ALWAYS))))
+    pairs = np.column_stack((hashes[:kept], at[first[:kept]]))
     return pairs.astype(">u4").tobytes().hex()
 
 
@@ -61,8 +64,8 @@ def likeness(a: str, b: str) -> float:
     if a == b:
         return 1.0
     x, y = (np.frombuffer(bytes.fromhex(f), ">u4").astype(np.int64).reshape(-1, 2) for f in (a, b))
-    # Beyond a full fingerprint's last hash, nothing is known of its text.
-    limit = min((f[-1, 0] for f in (x, y) if len(f) == ANCHORS), default=1 << 32)
+    # Beyond a full fingerprint's last hash and ALWAYS, nothing is known of its text.
+    limit = min((max(f[-1, 0], ALWAYS - 1) for f in (x, y) if len(f) >= ANCHORS), default=1 << 32)
     x, y = x[x[:, 0] <= limit], y[y[:, 0] <= limit]
     _, i, j = np.intersect1d(x[:, 0], y[:, 0], assume_unique=True, return_indices=True)
     if not len(i):

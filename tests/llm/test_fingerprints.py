@@ -1,6 +1,7 @@
 """Fingerprints against a direct search for closed syncmers."""
 
 import hashlib
+import random
 
 import numpy as np
 
@@ -61,3 +62,12 @@ def test_likeness_needs_the_same_order():
     alike = lambda a, b: fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
     assert alike(text, text) == 1 and alike(text, "new start. " + text) > 0.8 > alike(text, mixed)
     assert alike("", "") == 1 and alike("", text) == 0
+
+
+def test_small_edits_of_long_texts_show():
+    rng = random.Random(6)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    text = words(6000)
+    prints = {fingerprints.fingerprint(text[:a] + words(52)[:360] + text[a + 360:]) for a in range(0, 40_000, 400)}
+    assert len(prints | {fingerprints.fingerprint(text)}) == 101
+    assert all(fingerprints.likeness(p, fingerprints.fingerprint(text)) > 0.95 for p in prints)
