@@ -104,22 +104,25 @@ def find_occurrences(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(find, f"doc_id long, text_key long, found {OCCURRENCES}")
 
 
-def trusted_contexts(occurrences: DataFrame, rounds: int = 3, min_known: int = 3, min_confidence: float = 0.6) -> DataFrame:
+def trusted_contexts(occurrences: DataFrame, min_known: int = 3, min_confidence: float = 0.6) -> DataFrame:
     """(context, kind, confidence) of contexts that introduce one kind of data.
 
     Confidence is the share of known instances of the kind among all distinct
-    tokens after the context; at least ``min_known`` must be known.
+    tokens after the context; at least ``min_known`` must be known. Tokens
+    after trusted contexts become known too, until a round adds none.
     """
     pairs = stored(occurrences.where("context != ''").select("context", "value").distinct(), "context-pairs")
-    known = occurrences.where("kind is not null").select("value", "kind").distinct()
+    known = stored(occurrences.where("kind is not null").select("value", "kind").distinct(), "known-instances")
     totals = pairs.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") >= min_known)
-    for _ in range(rounds):
+    before, size = None, known.count()
+    while size != before:
         hits = pairs.join(known, "value").groupBy("context", "kind").agg(F.count("*").alias("hits"))
         trusted = stored(hits.where(F.col("hits") >= min_known).join(totals, "context")
                          .withColumn("confidence", F.col("hits") / F.col("n")).where(F.col("confidence") >= min_confidence)
                          .groupBy("context").agg(F.max(F.struct("confidence", F.negative("kind").alias("order"), "kind")).alias("best"))
                          .select("context", "best.kind", "best.confidence"), "trusted-contexts")
         known = stored(known.union(pairs.join(trusted, "context").select("value", "kind")).distinct(), "known-instances")
+        before, size = size, known.count()
     return trusted
 
 

@@ -176,6 +176,15 @@ def test_personal_data_table(spark):
             assert set(listed) <= set(r.spans.split(","))
 
 
+def test_contexts_are_learned_until_nothing_is_new(spark):
+    # Made-up identifiers: each context is trusted only once the one before it has been.
+    rows = [(0, f"known{i}", "start") for i in range(3)] + [(None, f"new0-{i}", "start") for i in range(2)]
+    for n in range(1, 7):
+        rows += [(None, v, f"step {n}") for v in ("known0", f"new{n - 1}-0", f"new{n - 1}-1", f"new{n}-0", f"new{n}-1")]
+    trusted = personal_data.trusted_contexts(spark.createDataFrame(rows, "kind int, value string, context string"))
+    assert sorted(r.context for r in trusted.collect()) == ["start"] + [f"step {n}" for n in range(1, 7)]
+
+
 def test_contexts_find_unusual_spellings(spark):
     # Made-up contact lines; the last two addresses don't have the usual form.
     texts = [f"note {i}: please write to ann{i}@mail{i}.example.org today" for i in range(6)]
