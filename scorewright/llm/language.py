@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from scorewright.llm.batches import text_slices
 
 FEATURES = 8192
-BLOCK = 512  # texts whose vectors are held at a time
+BLOCK = 128  # texts whose vectors are held at a time
 UNKNOWN = "und"
+RESULT = ["lang_pred", "score", "rejected"]
 # A text is rejected if it is less than this fraction as alike to its centroid
 # as labelled texts of like length, the least alike LOW of them left out. So a
 # few labelled texts that are junk don't widen what counts as a language.
@@ -36,7 +37,7 @@ _BYTES[97:123] = np.arange(97, 123)
 
 
 def trigram_counts(texts: pa.Array):
-    """Blocks of (first row, counts) of hashed trigrams, at most 512 rows each."""
+    """Blocks of (first row, counts) of hashed trigrams, at most BLOCK rows each."""
     texts = pc.binary_join_element_wise(" ", pc.utf8_lower(pc.fill_null(texts, "")), " ", "")
     for a in range(0, len(texts), BLOCK):
         block = texts.slice(a, BLOCK)
@@ -98,7 +99,8 @@ def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 2000
 
     Document frequencies cover all rows. Centroids are fitted on about
     ``sample_per_language`` texts of each language, chosen by a hash of
-    doc_id, one language per task. Rows without text or language are ignored.
+    the row, one language per task. Equal rows count once there. Rows without
+    text or language are ignored.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
 
@@ -125,46 +127,48 @@ def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 2000
 
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     sample = labelled.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(float(1 << 30) * sample_per_language) / F.col("rows"))
-    rows = sample.select("lang", "text").groupBy("lang").applyInPandas(learn, "lang string, centroid binary, usual array<double>").collect()
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(float(1 << 30) * sample_per_language) / F.col("rows"))
+    rows = sample.select("doc_id", "lang", "text").distinct().select("lang", "text").groupBy("lang").applyInPandas(learn, "lang string, centroid binary, usual array<double>").collect()
     rows.sort(key=lambda r: (r.lang, bytes(r.centroid)))
     return {"idf": idf, "languages": [r.lang for r in rows], "usual": np.array([r.usual for r in rows]).reshape(-1, LENGTHS),
             "centroids": np.array([np.frombuffer(r.centroid, "<f4") for r in rows]).reshape(-1, FEATURES)}
 
 
-def identify(docs: DataFrame, model: dict) -> DataFrame:
-    """``docs`` with lang_pred, score (0 to 1, above one half the farther the
-    next language is) and rejected.
+def classifier(model: dict):
+    """A function of a text column that gives lang_pred, score (0 to 1, above
+    one half the farther the next language is) and rejected.
 
-    A text that is null or has no letter is ``und`` with score 0 and counts as
-    rejected. All columns are kept; those three names are replaced.
+    A text that is null or has no letter is ``und`` with score 0 and rejected. If
+    the model knows no language, all others are ``und`` with score 0 as well, but
+    not rejected, as nothing is known that they could be unlike.
     """
-    new = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
-    docs = docs.drop(*new)
     names, number = np.unique(model["languages"], return_inverse=True)
 
-    def predict(batches):
-        for part in text_slices(batches):
-            texts = part.column("text")
-            latin = pc.fill_null(pc.match_substring_regex(texts, "[A-Za-z]"), False).to_pylist()
-            lang, score, rejected = [], [], []
-            for first, counts in trigram_counts(texts):
-                similar = unit_vectors(counts, model["idf"]) @ model["centroids"].T
-                best = similar.argmax(axis=1) if len(names) else np.zeros(len(counts), int)
-                by_lang = np.stack([similar[:, number == i].max(axis=1) for i in range(len(names))], axis=1) if len(names) else np.zeros((len(counts), 1))
-                ranked = np.sort(np.column_stack((by_lang, np.zeros(len(counts)))), axis=1)
-                floor = MARGIN * model["usual"][best, length_class(counts)] if len(names) else np.zeros(len(counts))
-                for i in range(len(counts)):
-                    if not len(names) or not (latin[first + i] or any(map(str.isalpha, texts[first + i].as_py() or ""))):
-                        lang.append(UNKNOWN), score.append(0.0), rejected.append(True)
-                        continue
-                    top, second = float(ranked[i, -1]), float(ranked[i, -2])
-                    lang.append(model["languages"][best[i]])
-                    score.append(top / (top + second) if top > 0 else 0.0)
-                    rejected.append(bool(top < floor[i]))
-            for (name, kind), values in zip(new.items(), (lang, score, rejected)):
-                part = part.append_column(name, pa.array(values, kind))
-            yield part
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(predict, f"{schema}, lang_pred string, score double, rejected boolean")
+    def predict(texts: pa.Array) -> pa.Array:
+        latin = pc.fill_null(pc.match_substring_regex(texts, "[A-Za-z]"), False).to_pylist()
+        lettered = np.array([a or any(map(str.isalpha, texts[i].as_py() or "")) for i, a in enumerate(latin)], bool)
+        lang, score, unlike = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
+        for first, counts in trigram_counts(texts) if len(names) else ():
+            similar = unit_vectors(counts, model["idf"]) @ model["centroids"].T
+            best, own = similar.argmax(axis=1), slice(first, first + len(counts))
+            by_lang = np.stack([similar[:, number == i].max(axis=1) for i in range(len(names))] + [np.zeros(len(counts))], axis=1)
+            second, top = np.sort(by_lang, axis=1)[:, -2:].T.astype(float)
+            lang[own] = np.array(model["languages"], object)[best]
+            score[own] = top / np.where(top > 0, top + second, 1)
+            unlike[own] = top < MARGIN * model["usual"][best, length_class(counts)]
+        return pa.StructArray.from_arrays(
+            [pa.array(np.where(lettered, lang, UNKNOWN), pa.string()), pa.array(np.where(lettered, score, 0)), pa.array(unlike | ~lettered)], RESULT)
+
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def classify(texts: pa.Array) -> pa.Array:
+        parts = [predict(part.column("text")) for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])]
+        return pa.concat_arrays(parts) if parts else predict(texts)
+
+    return classify
+
+
+def identify(docs: DataFrame, model: dict) -> DataFrame:
+    """``docs`` with the three results of ``classifier`` as columns. Columns of
+    the same names are replaced, all others kept. Only texts leave the JVM."""
+    docs = docs.drop(*RESULT)
+    return docs.select("*", classifier(model)("text").alias("_found")).select(*(f"`{c}`" for c in docs.columns), "_found.*")

@@ -31,7 +31,7 @@ from scorewright.llm.batches import stored, text_slices
 from scorewright.llm.components import connected_components
 from scorewright.llm.tokens import words_of
 
-CHUNK_SHINGLES = 2_000_000  # of a block that one side of a comparison holds
+CHUNK_SHINGLES = 1_000_000  # of a block that one side of a comparison holds
 FILTER_BITS = 1 << 25
 
 

@@ -1,16 +1,18 @@
-"""Personal data in texts: fixed forms, and more found by learned contexts.
-
-Fixed forms (addresses of mail and machines, card and phone numbers) seed a
-graph of contexts and instances. A context is the two words before a token. It
-is trusted for a kind of data if most of the distinct tokens that it introduces
-are known instances of that kind. Trusted contexts make their other tokens
-known, which may earn trust for further contexts, round by round. Only
-occurrences with digits or an @ enter the graph, never texts.
+"""Personal data and secrets in texts: known forms, and more found by context.
+
+Known forms (addresses of mail and machines, card and phone numbers, long keys)
+seed a graph of patterns and instances. A pattern is what stands around a token:
+the two words before it, the word before it, or the word after it. It is trusted
+for a kind of data if most of the distinct tokens found in it are known instances
+of that kind. Trusted patterns make their other tokens known, which may earn trust
+for further patterns, round by round. Only occurrences with digits or an @ enter
+the graph, never texts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 
 import pandas as pd
 import pyarrow as pa
@@ -19,15 +21,22 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.batches import stored
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+SECRET = 4
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# What a learned context may introduce: a token with at least five digits, or with an @ or its spelled-out form.
-TOKEN = re.compile(r"\S*[0-9@]\S*|\S+[(\[]at[)\]]\S+")
-OCCURRENCES = "array<struct<kind:int,start:int,end:int,value:string,context:string>>"
+KEY = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{32,128}(?![A-Za-z0-9_])")
+# What a learned pattern may name: a word with a digit or an @, or the spelled-out form of one.
+# Every word is tried once, at its start, so long words take no longer than short ones.
+TOKEN = re.compile(r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*|\S(?:(?![(\[]at[)\]])\S)*+[(\[]at[)\]]\S+)")
+AT = re.compile(r"@|[(\[]at[)\]]")
+WORD = re.compile(r"\S+")
+WORD_PART = 80  # characters of a word, those next to the token, that count in a pattern
+WORD_START = re.compile(rf"\S{{1,{WORD_PART}}}")
+OCCURRENCES = "array<struct<kind:int,start:int,end:int,value:string,contexts:array<string>>>"
 
 
 def emails(text: str):
@@ -67,36 +76,85 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def context(text: str, start: int) -> str:
-    """The two words before a position, in lower case, as far as 80 characters back."""
-    return " ".join(text[max(0, start - 80):start].lower().split()[-2:])
+def secrets(text: str) -> list[tuple[int, int, int]]:
+    """(kind number, start, end) of keys: 32 to 128 letters and digits, several of each."""
+    return [(SECRET, *m.span()) for m in KEY.finditer(text)
+            if sum(map(str.isdigit, m[0])) >= 3 and sum(map(str.isalpha, m[0])) >= 3]
+
+
+class Surroundings:
+    """The words around places of one text, in lower case."""
+
+    def __init__(self, text: str):
+        self.text, self.words = text, None
+
+    def before(self, start: int) -> list[str]:
+        near = self.text[max(start - 2 * WORD_PART, 0):start].split()
+        if len(near) < 3 and start > 2 * WORD_PART:  # a long word or gap: look the words up
+            if self.words is None:
+                self.words = [m.span() for m in WORD.finditer(self.text)]
+            last = bisect_left(self.words, (start,))
+            near = [self.text[max(a, min(b, start) - WORD_PART):min(b, start)] for a, b in self.words[max(last - 2, 0):last]]
+        return [w[-WORD_PART:].lower() for w in near[-2:]]
+
+    def after(self, end: int) -> str:
+        found = WORD_START.search(self.text, end)
+        return found[0].lower() if found else ""
+
+    def patterns(self, start: int, end: int) -> list[str]:
+        before, after = self.before(start), self.after(end)
+        found = [f"{' '.join(before[i:])} _" for i in range(len(before))]
+        return found + [f"_ {after}"] if after else found
 
 
 def fits(kind: int, value: str) -> bool:
     """Whether a token can be an unusual spelling of a kind."""
-    mail = re.search(r"@|[(\[]at[)\]]", value) is not None
-    return mail if kind == 0 else not mail and sum(c.isdigit() for c in value) >= 5
+    digits = sum(c.isdigit() for c in value)
+    if kind == 0 or AT.search(value):
+        return kind == 0 and AT.search(value) is not None
+    if kind == 1:
+        return digits >= 4 and sum(not c.isalnum() for c in value) >= 3
+    if kind == SECRET:
+        return len(value) >= 8 and digits >= 2 and any(map(str.isalpha, value))
+    return digits >= (13 if kind == 2 else 7) and not any(map(str.isalpha, value))
+
+
+def merged(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the text that spans cover, in order."""
+    starts, ends = [], []
+    for _, a, b in sorted(spans, key=lambda s: s[1:]):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
+def occurrences(text: str) -> list[tuple]:
+    """Known forms with their kind, and all other tokens that a learned
+    pattern may name with kind null, in the order of OCCURRENCES."""
+    spans, around = fixed_spans(text) + secrets(text), Surroundings(text)
+    found = [(k, a, b, text[a:b].lower(), around.patterns(a, b)) for k, a, b in spans]
+    starts, ends = merged(spans)
+    for m in TOKEN.finditer(text):
+        value = m[0].strip(".,;:!?\"'()[]<>")
+        start = m.start() + m[0].find(value)
+        end = start + len(value)
+        taken = bisect_right(ends, start)
+        if (taken == len(starts) or starts[taken] >= end) and len(value) <= 4 * WORD_PART and any(fits(k, value) for k in range(len(KINDS))):
+            found.append((None, start, end, value.lower(), around.patterns(start, end)))
+    return found
 
 
 def find_occurrences(docs: DataFrame) -> DataFrame:
-    """doc_id, a hash of the text and all occurrences in it: fixed forms with their kind,
-    other tokens that a learned context may name with kind null."""
+    """doc_id, a hash of the text and all ``occurrences`` in it."""
     def find(batches):
+        names = ("kind", "start", "end", "value", "contexts")
+        kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
+                                   ("value", pa.string()), ("contexts", pa.list_(pa.string()))]))
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                text = text or ""
-                spans = fixed_spans(text)
-                found = [(k, a, b, text[a:b].lower(), context(text, a)) for k, a, b in spans]
-                taken = sorted((a, b) for _, a, b in spans)
-                for m in TOKEN.finditer(text):
-                    value = m[0].strip(".,;:!?\"'()[]<>")
-                    start = m.start() + m[0].find(value)
-                    if (fits(0, value) or fits(1, value)) and not any(a < start + len(value) and b > start for a, b in taken):
-                        found.append((None, start, start + len(value), value.lower(), context(text, start)))
-                rows.append([dict(zip(("kind", "start", "end", "value", "context"), f)) for f in found])
-            kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
-                                       ("value", pa.string()), ("context", pa.string())]))
+            rows = [[dict(zip(names, f)) for f in occurrences(text or "")] for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(rows, kind)],
                                              ["doc_id", "text_key", "found"])
 
@@ -127,31 +185,37 @@ def trusted_contexts(occurrences: DataFrame, min_known: int = 3, min_confidence:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Spans of personal data per document: ``base`` (fixed forms) and
-    ``added`` (tokens after trusted contexts), as arrays of kind number, start
-    and end in code points, end exclusive.
+    """Spans of personal data per document: ``base`` (fixed forms), ``secrets``
+    (long keys) and ``added`` (tokens in trusted patterns), as arrays of kind
+    number, start and end in code points, end exclusive.
 
     One row per input row. Null texts count as empty. Rows that repeat a
     doc_id get the spans of their own text. Columns other than doc_id and text
-    are not read.
+    are not read. Words of more than 320 characters are never added.
     """
     rows = stored(find_occurrences(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    each = rows.select("row", F.inline("found"))
-    trusted = trusted_contexts(each)
-    usable = F.when(F.col("known.kind") == 0, F.col("value").rlike(r"@|[(\[]at[)\]]")).otherwise(~F.col("value").rlike(r"@|[(\[]at[)\]]"))
-    added = (each.where("kind is null").join(trusted.alias("known"), "context").where(usable)
-             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("known.kind", "start", "end"))).alias("added")))
-    spans = F.transform(F.filter("found", lambda x: x.kind.isNotNull()), lambda x: F.struct(x.kind.alias("kind"), x.start.alias("start"), x.end.alias("end")))
+    each = rows.select("row", F.inline("found")).select("*", F.explode("contexts").alias("context"))
+    trusted = trusted_contexts(each.select("kind", "value", "context"))
+
+    @F.pandas_udf("boolean")
+    def usable(kind: pd.Series, value: pd.Series) -> pd.Series:
+        return pd.Series([fits(k, v) for k, v in zip(kind, value)], dtype=bool)
+
+    # Of several trusted patterns around a token the surest decides.
+    named = each.where("kind is null").drop("kind").join(trusted, "context").where(usable("kind", "value"))
+    named = named.groupBy("row", "start", "end").agg(F.max(F.struct("confidence", F.negative("kind").alias("order"), "kind")).alias("best"))
+    added = named.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("best.kind", "start", "end"))).alias("added"))
+    spans = lambda wanted: F.transform(F.filter("found", wanted), lambda x: F.struct(x.kind.alias("kind"), x.start.alias("start"), x.end.alias("end")))
     nothing = F.slice(F.array(F.struct(F.lit(0).alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end"))), 1, 0)
-    return rows.withColumn("base", spans).join(added, "row", "left").select(
-        "doc_id", "text_key", "base", F.coalesce("added", nothing).alias("added"))
+    return rows.select("*", spans(lambda x: x.kind < SECRET).alias("base"), spans(lambda x: x.kind == SECRET).alias("secrets")).join(
+        added, "row", "left").select("doc_id", "text_key", "base", "secrets", F.coalesce("added", nothing).alias("added"))
 
 
 def redact_text(text: str | None, added) -> str | None:
     """The text with every span replaced by its kind, as in ``[EMAIL]``."""
     if text is None:
         return None
-    spans = [(a, b, k) for k, a, b in fixed_spans(text)]
+    spans = [(a, b, k) for k, a, b in fixed_spans(text) + secrets(text)]
     spans = sorted(spans + [(s["start"], s["end"], s["kind"]) for s in (added if added is not None else ())])
     out, at = [], 0
     for a, b, kind in spans:

@@ -74,8 +74,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of them is held out from
     training."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    labels = labels.where(_remainder(5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = labels.where("toxic is not null").where(_remainder(5) != 0).select("doc_id", "toxic")
+    labels = toxicity.sampled(labels, 20_000, "doc_id")  # few enough to go to every task, so no text is shuffled
+    model = toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     return toxicity.score(docs, model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "n_used", "n_quoted")
@@ -83,14 +84,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a checksum of the fixed
-    forms, and all spans with those that learned contexts add."""
+    forms, and all spans with those that learned patterns add; keys and other
+    secrets stand apart."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     names = F.array(*map(F.lit, personal_data.KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long")
-    return found.select("doc_id", *(count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)),
+    is_secret = lambda s: s.kind == personal_data.SECRET
+    hidden = F.array_sort(F.concat("secrets", F.filter("added", is_secret)))
+    return found.select("doc_id", *(count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS[:4])),
                         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
-                        listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
+                        listed(F.array_sort(F.concat("base", F.filter("added", lambda s: ~is_secret(s))))).alias("spans"),
+                        F.size(hidden).cast("long").alias("n_secret"), listed(hidden).alias("secret_spans"))
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

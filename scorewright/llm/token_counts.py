@@ -3,7 +3,9 @@
 The distinct pre-tokens of a batch lie in one flat array of symbols. Each
 round looks up the merge rank of every neighbouring pair, and every pre-token
 applies its own lowest-rank pair at the same time as all others. What is left
-when no pair can merge is the pre-token's number of tokens.
+when no pair can merge is the pre-token's number of tokens. A very long pre-token
+would need many such rounds, so its pairs wait by rank instead, and a merge only
+touches the pairs next to it.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from scorewright.llm.tokens import drops_white_space, load_tokenizer, words_of
 
 NO_MERGE = np.iinfo(np.int64).max
 REMEMBERED_WORDS = 1_000_000
+LONG = 2000  # characters from which a pre-token is merged by itself
 
 
 class PairMerger:
@@ -42,7 +46,8 @@ class PairMerger:
         soonest = np.full(self.size, len(merges))
         np.minimum.at(soonest, left, rank)
         np.minimum.at(soonest, right, rank)
-        self.single = (soonest[made] < rank)[order]
+        single = soonest[made] < rank
+        self.single, self.made_by_rank, self.single_by_rank = single[order], made, single
         chars = {ord(t): i for t, i in vocab.items() if len(t) == 1}
         finals = {ord(t[:-len(suffix)]): i for t, i in vocab.items()
                   if suffix and t.endswith(suffix) and len(t) == len(suffix) + 1} if suffix else chars
@@ -51,6 +56,56 @@ class PairMerger:
         self.inner[list(chars)] = list(chars.values())
         self.final[list(finals)] = list(finals.values())
 
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left * self.size + right
+        at = np.searchsorted(self.keys, pair).clip(max=len(self.keys) - 1)
+        return np.where(self.keys[at] == pair, self.ranks[at], NO_MERGE)
+
+    @staticmethod
+    def disjoint(hit: np.ndarray, touches: np.ndarray) -> np.ndarray:
+        """Every other one from the left of pairs that overlap the one before
+        (a pair of equal symbols in a run)."""
+        run = np.cumsum(np.concatenate(([True], ~touches)))
+        first = np.searchsorted(run, run)
+        return hit[(np.arange(len(hit)) - first) % 2 == 0]
+
+    def count_long(self, symbols: np.ndarray) -> int:
+        """Symbols left of one pre-token, by lists of places for each rank."""
+        n = left = len(symbols)
+        symbols, after, before = np.append(symbols, -1), np.arange(1, n + 2), np.arange(-1, n)
+        waiting: dict[int, list[np.ndarray]] = {}
+        order: list[int] = []
+
+        def offer(places: np.ndarray) -> None:
+            places = places[after[places] < n]
+            rank = self.ranks_of(symbols[places], symbols[after[places]])
+            by_rank = np.argsort(rank, kind="stable")
+            ranks, starts = np.unique(rank[by_rank], return_index=True)
+            for r, own in zip(ranks.tolist(), np.split(places[by_rank], starts[1:])):
+                if r != NO_MERGE:
+                    if r not in waiting:
+                        heappush(order, r)
+                    waiting.setdefault(r, []).append(own)
+
+        offer(np.arange(n))
+        while order:
+            rank = heappop(order)
+            places = np.unique(np.concatenate(waiting.pop(rank)))
+            places = places[(symbols[places] >= 0) & (after[places] < n)]
+            places = places[self.ranks_of(symbols[places], symbols[after[places]]) == rank]
+            if not len(places):
+                continue
+            hit = self.disjoint(places, after[places[:-1]] == places[1:])
+            if self.single_by_rank[rank]:
+                hit = hit[:1]
+            gone = after[hit]
+            symbols[hit], symbols[gone] = self.made_by_rank[rank], -1
+            after[hit] = after[gone]
+            before[after[hit]] = hit
+            left -= len(hit)
+            offer(np.concatenate((hit, before[hit][before[hit] >= 0], places[len(hit):] if self.single_by_rank[rank] else hit[:0])))
+        return left
+
     def count(self, pieces: list[str]) -> np.ndarray:
         counts = np.zeros(len(pieces), np.int64)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -60,6 +115,9 @@ class PairMerger:
         symbols[ends] = self.final[points[ends]]
         owner = np.repeat(np.arange(len(pieces)), lengths)
         owner, symbols = owner[symbols >= 0], symbols[symbols >= 0]  # characters outside the vocabulary vanish
+        for i in np.flatnonzero(lengths >= LONG):
+            counts[i] = self.count_long(symbols[owner == i])
+        owner, symbols = owner[lengths[owner] < LONG], symbols[lengths[owner] < LONG]
         while len(symbols):
             pair = symbols[:-1] * self.size + symbols[1:]
             at = np.searchsorted(self.keys, pair).clip(max=len(self.keys) - 1)

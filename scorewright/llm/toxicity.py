@@ -20,7 +20,6 @@ from scorewright.llm.batches import stored, text_slices
 from scorewright.llm.tokens import words_of
 
 FEATURES = ["used", "used_misspelled", "quoted", "quoted_misspelled", "share"]
-EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 QUOTES = re.compile(r'["“”„«»]')
 WORD = re.compile(r"[^ \t-\r]+")
 LEAD = re.compile(r"[\W_]*")
@@ -93,24 +92,24 @@ class LexiconAutomaton:
         return -1 if word in self.harmless else self.accepts[state]
 
 
-def learn_lexicon(labelled: DataFrame, max_terms: int = 1000, min_share: float = 0.02,
-                  min_odds: float = 20.0) -> tuple[list[str], list[str]]:
+def learn_lexicon(labelled: DataFrame, min_share: float = 0.02, min_odds: float = 20.0) -> tuple[list[str], list[str]]:
     """Words that mark toxic texts, from distinct texts of (text, toxic), and
     harmless words that only look like one of them misspelled.
 
     A term occurs in at least ``min_share`` of the toxic texts, and its odds
-    there are ``min_odds`` times those in the others. At most ``max_terms`` are
-    kept. A near match that other texts use as well is a harmless word.
+    there are ``min_odds`` times those in the others. As each takes up its share
+    of the toxic texts, there can't be many. A near match that other texts use
+    as well is a harmless word.
     """
     texts = labelled.where("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     totals = texts.agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).first()
     bad, good = totals["bad"] or 0, totals["all"] - (totals["bad"] or 0)
-    counts = stored(texts.select("toxic", F.explode(words).alias("word")).where("length(word) > 2").groupBy("word").agg(
+    counts = stored(texts.select("toxic", F.explode(words).alias("word")).where("word != ''").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")), "word-labels")
     odds = (F.col("bad") + 0.5) / (bad - F.col("bad") + 0.5) * (good - F.col("good") + 0.5) / (F.col("good") + 0.5)
     kept = counts.where((F.col("bad") >= max(2, min_share * bad)) & (odds >= min_odds))
-    terms = [r.word for r in kept.orderBy(F.desc(odds), "word").limit(max_terms).collect()]
+    terms = [r.word for r in kept.orderBy(F.desc(odds), "word").collect()]
 
     def near(batches):
         automaton = LexiconAutomaton(terms)
@@ -152,6 +151,16 @@ def are_quoted(text: str, words: np.ndarray) -> np.ndarray:
     return np.searchsorted(starts, at) > np.searchsorted(ends, at)
 
 
+def bare(word: str) -> str:
+    """The word in lower case from its first letter or digit to its last."""
+    start, end = 0, len(word)
+    while start < end and not word[start].isalnum():
+        start += 1
+    while start < end and not word[end - 1].isalnum():
+        end -= 1
+    return word[start:end].lower()
+
+
 def hit_features(texts: pa.Array, automaton: LexiconAutomaton, known: dict[str, int]) -> np.ndarray:
     """Counts of used and quoted hits, how many of each are misspelled, and
     the share of words that are hits. A misspelled hit counts like any other
@@ -162,7 +171,7 @@ def hit_features(texts: pa.Array, automaton: LexiconAutomaton, known: dict[str,
     for i, word in enumerate(words):
         found = known.get(word)
         if found is None:
-            found = known[word] = automaton.edits(EDGES.sub("", word.lower()))
+            found = known[word] = automaton.edits(bare(word))
         edits[i] = found
     hits = np.flatnonzero(edits[positions] >= 0) if len(words) else np.empty(0, int)
     rows = np.searchsorted(starts, hits, side="right") - 1
@@ -176,15 +185,20 @@ def hit_features(texts: pa.Array, automaton: LexiconAutomaton, known: dict[str,
     return features
 
 
+def sampled(rows: DataFrame, sample: int, *key: str) -> DataFrame:
+    """About ``sample`` distinct rows, chosen by a hash of ``key``."""
+    share = min(1.0, sample / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(*key), F.lit(1 << 30)) < (1 << 30) * share).distinct()
+
+
 def fit(labelled: DataFrame, sample: int = 20_000) -> dict:
     """Learn lexicon and weights from rows of (doc_id, text, toxic).
 
-    About ``sample`` rows are used, chosen by a hash of doc_id. Rows without a
-    label or text are ignored.
+    About ``sample`` rows are used, chosen by a hash of id and text. Equal rows
+    count once. Rows without a label or text are ignored.
     """
     labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null and text is not null")
-    rows = max(labelled.count(), 1)
-    labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, sample / rows))
+    labelled = stored(sampled(labelled, sample, "doc_id", "text"), "labelled-sample")
     terms, harmless = learn_lexicon(labelled)
 
     def extract(batches):

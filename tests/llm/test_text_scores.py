@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import string
+import time
 import zlib
 
 import pyarrow as pa
@@ -119,10 +120,17 @@ def test_quotations_of_any_length():
 
 
 def contained(documents, items, width=5, threshold=0.8):
-    grams = lambda t: (lambda w: {tuple(w[i:i + width]) for i in range(len(w) - width + 1)})(re.findall(r"[^\W_]+", (t or "").lower()))
-    wanted = {i: grams(t) for i, t in items if i is not None}
-    return sorted({(d, i, len(s & g), len(s)) for d, t in documents if d is not None for g in [grams(t)] for i, s in wanted.items()
-                   if s and len(s & g) >= threshold * len(s)})
+    words = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
+    grams = lambda w, n: {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if n else set()
+    found = set()
+    for i, item in items:
+        n = min(len(words(item)), width)
+        wanted = grams(words(item), n)
+        for d, t in documents:
+            common = wanted & grams(words(t), n)
+            if None not in (i, d) and common and len(common) >= threshold * len(wanted):
+                found.add((d, i, len(common), len(wanted)))
+    return sorted(found)
 
 
 @pytest.mark.parametrize("limit", [500_000, 0])
@@ -131,12 +139,13 @@ def test_benchmark_passages(spark, monkeypatch, limit):
     documents, items = (list(map(tuple, spark.read.parquet(f"{SMALL_DIR}/{t}.parquet").select(k, "text").collect()))
                         for t, k in (("documents", "doc_id"), ("benchmark", "item_id")))
     whole = dict(items)[items[0][0]].split()
-    documents += [(9001, " ".join(["x y z"] * 50 + whole[:-2])), (9002, " ".join(whole[:len(whole) // 2])), (9003, None), (None, " ".join(whole)), (9004, " ".join(whole).upper())]
+    documents += [(9001, " ".join(["x y z"] * 50 + whole[:-2])), (9002, " ".join(whole[:len(whole) // 2])), (9003, None), (None, " ".join(whole)), (9004, " ".join(whole).upper()),
+                  (9005, "It is TOO short."), (9006, "too, too long"), (9007, "too"), (9008, "")]
     items += [(901, "too short"), (902, None), (903, "")]
     docs = spark.createDataFrame([(*d, 0) for d in documents], "doc_id long, text string, item_id long")
     got = decontamination.find_contained_items(docs, spark.createDataFrame(items, "item_id long, text string"))
     want = contained(documents, items)
-    assert sorted(tuple(r[:4]) for r in got.collect()) == want and any(w[0] == 9004 for w in want)
+    assert sorted(tuple(r[:4]) for r in got.collect()) == want and {9004, 9005} <= {w[0] for w in want}
     assert decontamination.find_contained_items(docs.limit(0), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
@@ -174,6 +183,9 @@ def test_personal_data_table(spark):
             assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == i for k, *_ in spans) for i in range(4))
             assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
             assert set(listed) <= set(r.spans.split(","))
+            keys = re.findall(r"\btoken = \"(\w+)\"", texts[r.doc_id], re.I)  # the table's planted secrets
+            shown = {texts[r.doc_id][int(a):int(b)] for _, a, b in (s.split(":") for s in r.secret_spans.split(",") if s)}
+            assert set(keys) <= shown
 
 
 def test_contexts_are_learned_until_nothing_is_new(spark):
@@ -185,10 +197,48 @@ def test_contexts_are_learned_until_nothing_is_new(spark):
     assert sorted(r.context for r in trusted.collect()) == ["start"] + [f"step {n}" for n in range(1, 7)]
 
 
+def test_recall_of_identifiers_in_unseen_forms(spark):
+    # Made-up log lines: keys, numbers and addresses whose form no fixed pattern knows, always introduced the same way.
+    rng = random.Random(6)
+    key = lambda n: "".join(rng.choices("abcdef0123456789", k=n))
+    word = lambda: "".join(rng.choices(string.ascii_lowercase, k=6))
+    rows, hidden = [], {}
+    for i in range(400):
+        form, odd = i % 4, i % 5 == 0
+        value = [key(9) + "-7c" if odd else key(40) + "f7a1", f"10-{i}-3-77" if odd else f"10.{i % 256}.3.77",
+                 f"0049 {i}" if odd else f"+49 30 {1000000 + i}", f"u{i}(at)mail.example.org" if odd else f"u{i}@mail.example.org"][form]
+        value = value.replace(" ", "") if odd else value
+        text = f"{word()} {word()} {['api key', 'host address', 'call me', 'write to'][form]} {value} {word()} {word()}"
+        rows.append((i, text))
+        if odd and form != 2:
+            hidden[i] = (text.index(value), text.index(value) + len(value))
+    rows += [(1000 + i, f"{word()} {word()} chapter {i} {word()} page {i * 37}") for i in range(200)]
+    found = {r.doc_id: {(s.start, s.end) for s in r.added} for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    recall = sum(span in found[i] for i, span in hidden.items()) / len(hidden)
+    assert recall >= 0.95
+    assert not any(found[i] for i in found if i >= 1000)
+
+
+def test_long_texts_without_blanks_are_cheap():
+    # Made-up runs of a million characters; each took minutes with searches that start anew at every character.
+    automaton = toxicity.LexiconAutomaton(["blockhead"])
+    began = time.process_time()
+    for text in ("a" * 1_000_000, "語" * 1_000_000, "a@b.c" * 200_000, "1.2.3.4," * 120_000, "(at)" * 250_000):
+        personal_data.occurrences(text)
+    toxicity.hit_features(pa.array(["a" + "=" * 1_000_000 + "a", "=" * 1_000_000, "_a" * 500_000]), automaton, {})
+    assert time.process_time() - began < 30
+
+
+def test_words_in_patterns_whatever_their_length():
+    around = personal_data.Surroundings("One " + "x" * 500 + " " * 400 + "Two 12345" + " " * 300 + "End")
+    start = around.text.index("12345")
+    assert around.patterns(start, start + 5) == ["x" * 80 + " two _", "two _", "_ end"]
+
+
 def test_contexts_find_unusual_spellings(spark):
     # Made-up contact lines; the last two addresses don't have the usual form.
     texts = [f"note {i}: please write to ann{i}@mail{i}.example.org today" for i in range(6)]
-    texts += ["please write to bob(at)example.org today", "ring twice to bob(at)example.org", None, ""]
+    texts += ["please write to bob(at)example.org today", "ring twice for bob(at)example.org", None, ""]
     docs = spark.createDataFrame([(i if i < 8 else None, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     got = {r.doc_id: [tuple(s) for s in r.added] for r in personal_data.find_personal_data(docs).collect()}
     assert got[6] == [(0, 16, 34)] and not any(v for k, v in got.items() if k != 6)

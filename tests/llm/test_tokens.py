@@ -1,7 +1,10 @@
 """Token counts, packing and token files against the tokenizers library."""
 
 import os
+import random
+import time
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +18,13 @@ from tests.conftest import SMALL_DIR
 SPEC = tokenizer_json()
 
 
+@lru_cache
+def library(spec):
+    return load_tokenizer(spec)
+
+
 def library_ids(text, spec=SPEC):
-    return load_tokenizer(spec).encode(text or "", add_special_tokens=False).ids
+    return library(spec).encode(text or "", add_special_tokens=False).ids
 
 
 def crc(ids):
@@ -45,6 +53,24 @@ def test_counts_of_odd_texts(odd_documents, name):
     assert sorted((r[:3] for r in got), key=str) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_long_words_by_rank_lists(monkeypatch, name):
+    # Made-up words of few letters, which have many overlapping and competing pairs.
+    spec, rng = tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(2)
+    texts = ["".join(rng.choices(letters, k=rng.randrange(1, 70))) for letters in ("ab", "aeint", "théin", "=-") for _ in range(500)]
+    want = [len(library_ids(t, spec)) for t in texts]
+    monkeypatch.setattr(token_counts, "LONG", 3)
+    assert token_counts.TokenCounter(spec).count(pa.array(texts)).tolist() == want
+
+
+def test_a_word_of_a_million_letters_is_cheap():
+    text, counter = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000)), token_counts.TokenCounter(SPEC)
+    began = time.process_time()
+    counted = counter.count(pa.array([text]))[0]
+    assert time.process_time() - began < 20
+    assert counted == len(library_ids(text))
+
+
 def test_ids_of_odd_words():
     # Made-up words: marks after letters that expand, special strings, control characters.
     texts = ["", None, "a,b c, don't, it's. <|endoftext|>, <|endoftext|>a. .. , 5,", "x\x01y \x01 z.", "\x01",
