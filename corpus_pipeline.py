@@ -17,9 +17,10 @@ from scorewright.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those unlike every labelled language."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where("not rejected").select(docs.columns)
+    """Drop documents without letters and those unlike every labelled language.
+    Without any label, no language is known and only the former go."""
+    classify = language.classifier(language.fit(docs))
+    return docs.where(~classify("text").rejected)
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
