@@ -18,7 +18,11 @@ SLICE_BYTES = 8 << 20
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows with at most ``limit`` text bytes."""
+    """Cut Arrow batches into runs of rows with at most ``limit`` text bytes.
+
+    Memory that Arrow holds back goes to the system after every batch, as Spark
+    keeps a worker process for later steps.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False),
                          dtype=np.int64)
@@ -28,6 +32,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def stored(df: DataFrame, label: str, **options: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.batches import text_slices
+from scorewright.llm.tokens import forget_words
 
 FEATURES = 8192
 BLOCK = 128  # texts whose vectors are held at a time
@@ -105,6 +106,7 @@ def fit(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 2000
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
 
     def frequencies(batches):
+        forget_words()
         total, n = np.zeros(FEATURES, np.int64), 0
         for part in text_slices(batches):
             for _, counts in trigram_counts(part.column("text")):

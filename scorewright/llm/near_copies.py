@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.batches import stored, text_slices
 from scorewright.llm.components import connected_components
-from scorewright.llm.tokens import words_of
+from scorewright.llm.tokens import forget_words, words_of
 
 CHUNK_SHINGLES = 1_000_000  # of a block that one side of a comparison holds
 FILTER_BITS = 1 << 25
@@ -103,6 +103,7 @@ class Bounds:
 def signatures(docs: DataFrame, width: int, bounds: Bounds) -> DataFrame:
     """doc_id, n_shingles, set_key and the head of every text."""
     def sign(batches):
+        forget_words()
         for part in text_slices(batches):
             sets = shingle_sets(part.column("text"), width)
             yield pa.RecordBatch.from_arrays(
@@ -145,6 +146,7 @@ def full_sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     bitmap = id_filter(classes.select("doc_id"))
 
     def expand(batches):
+        forget_words()
         for batch in batches:
             place = batch.column("place").fill_null(0).to_numpy(zero_copy_only=False)
             wanted = batch.filter(pa.array(bitmap[place // 32] >> (place % 32).astype(np.uint32) & 1 == 1))

@@ -129,6 +129,11 @@ def word_encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
+def forget_words() -> None:
+    """Free the encoder that an earlier step may have left in this worker."""
+    word_encoder.cache_clear()
+
+
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and offsets after adding ``end_id`` to every text."""
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
