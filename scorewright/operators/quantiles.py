@@ -37,6 +37,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,9 @@ class _Segment:
         return 1 if size <= fetch_limit or self.lo == self.hi else 2
 
 
-def _positions(n: int, p: float) -> tuple[int, float]:
+def _positions(n: int, p: float, whole: bool = False) -> tuple[int, float]:
+    if whole:
+        return max(math.ceil(Fraction(str(p)) * n) - 1, 0), 0.0
     pos = p * (n - 1)
     r0 = int(math.floor(pos))
     return r0, pos - r0
@@ -118,12 +121,14 @@ def _bracket_segments(g: tuple, n: int, lo: float, hi: float, wanted: dict[float
 def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
                     by: list[str] | None = None, bins: int = DEFAULT_BINS,
                     fetch_limit: int = DEFAULT_FETCH_LIMIT,
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[tuple, list[float | None]]:
+                    accuracy: int = DEFAULT_ACCURACY, whole: bool = False) -> dict[tuple, list[float | None]]:
     """Exact interpolated quantiles of ``value`` per group.
 
     Quantile p is the value at position p * (n - 1) of the ascending non-null
     values, interpolated linearly between its two neighbouring ranks. NULL and
     NaN values are ignored; a group without values is absent from the result.
+    With ``whole`` nothing is interpolated: quantile p is the smallest value with
+    at least p * n values at or below it.
     Returns ``{group_tuple: [q for p in probs]}`` (the key is ``()`` when
     ``by`` is empty).
     """
@@ -153,7 +158,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
         plan[g] = []
         wanted: dict[float, list[int]] = {}
         for p in probs:
-            r0, frac = _positions(n, p)
+            r0, frac = _positions(n, p, whole)
             plan[g].append((r0, frac))
             for r in [r0] + ([r0 + 1] if frac > 0 and r0 + 1 < n else []):
                 if r == 0 or lo == hi:
@@ -191,12 +196,13 @@ def _refine(base: DataFrame, keys: list[str], key_fields: list[T.StructField], s
     at most one of them; the join is a broadcast hash join on the group with
     a range condition. Returns the narrower windows still to resolve."""
     spark = base.sparkSession
+    modes = {sg.wid: sg.mode(fetch_limit) for sg in segments}  # by the estimates, before the pass counts anything
     state_schema = T.StructType(list(key_fields) + [
         T.StructField("_wid", T.IntegerType()), T.StructField("_wlo", T.DoubleType()),
         T.StructField("_whi", T.DoubleType()), T.StructField("_lo_open", T.BooleanType()),
         T.StructField("_hi_open", T.BooleanType()), T.StructField("_mode", T.IntegerType())])
     state = spark.createDataFrame(
-        [list(sg.group) + [sg.wid, float(sg.lo), float(sg.hi), sg.lo_open, sg.hi_open, sg.mode(fetch_limit)]
+        [list(sg.group) + [sg.wid, float(sg.lo), float(sg.hi), sg.lo_open, sg.hi_open, modes[sg.wid]]
          for sg in segments], state_schema)
     vv = F.col("_v")
     above_lo = F.when(state["_lo_open"], vv > state["_wlo"]).otherwise(vv >= state["_wlo"])
@@ -241,7 +247,7 @@ def _refine(base: DataFrame, keys: list[str], key_fields: list[T.StructField], s
     for sg in segments:
         if sg.kind == "gap":
             continue
-        m = sg.mode(fetch_limit)
+        m = modes[sg.wid]
         got = sorted(by_wid.get(sg.wid, []), key=lambda c: (c["val"] if m == 1 else c["bin"]))
         new: dict[int, _Segment] = {}
         for r in sg.ranks:

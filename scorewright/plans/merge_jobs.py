@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators import merge
+from scorewright.operators.history import application_versions
 from scorewright.plans.layers import fresh_layers, layers
 from scorewright.plans.views_sql import SCORED_CTE
 from scorewright.schemas import APPLICATION_COLUMNS, FACT_COLUMNS
@@ -71,6 +72,18 @@ def application_correction_merge(spark: SparkSession, data_dir: str, state_dir:
     return merged_applications(spark, data_dir, state_dir).select(*APPLICATION_COLUMNS)
 
 
+def application_history_build(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every version that an application has had, so that any past state can be
+    looked up. All distinct corrections are kept under ``state_dir``, so feeds
+    may come in any order and a repeated feed changes nothing."""
+    root = (state_dir or new_work_dir(spark, "history")).rstrip("/")
+    feed, history, quarantine = (VersionedTable(spark, f"{root}/{name}") for name in ("feed", "history", "quarantine"))
+    corrections = feed.replace(with_held(read_table(spark, data_dir, "application_corrections"), feed).distinct())
+    base = VersionedTable(spark, f"{root}/base").replace(merge.current_applications(read_table(spark, data_dir, "loan_applications")))
+    quarantine.replace(corrections.join(base.select("sk_id_curr"), "sk_id_curr", "left_anti"))
+    return history.replace(application_versions(base, corrections))
+
+
 class CurrentOutcomes:
     """The stored current outcome per application of one state folder.
     Outcomes of unknown applications are quarantined, each once, and merged
@@ -158,6 +171,21 @@ merged AS (
 
 APPLICATION_CORRECTION_MERGE_SQL = "WITH " + BASE_APPLICATIONS_CTE + "\nSELECT * FROM merged"
 
+APPLICATION_HISTORY_BUILD_SQL = "WITH " + BASE_APPLICATIONS_CTE + """,
+carried AS (
+  SELECT sk_id_curr, changed_at, correction_id, op, name_contract_type, amt_income_total, amt_credit, amt_annuity,
+         days_employed, ext_source_2, ext_source_3
+  FROM (SELECT DISTINCT * FROM application_corrections) WHERE sk_id_curr IN (SELECT sk_id_curr FROM base)
+  QUALIFY row_number() OVER (PARTITION BY sk_id_curr, changed_at ORDER BY correction_id DESC) = 1
+  UNION ALL
+  SELECT sk_id_curr, NULL, NULL, 'upsert', name_contract_type, amt_income_total, amt_credit, amt_annuity,
+         days_employed, ext_source_2, ext_source_3 FROM base),
+ended AS (SELECT *, lead(changed_at) OVER (PARTITION BY sk_id_curr ORDER BY changed_at NULLS FIRST) AS valid_to FROM carried)
+SELECT sk_id_curr, CAST(row_number() OVER (PARTITION BY sk_id_curr ORDER BY changed_at NULLS FIRST) AS INTEGER) AS version_no,
+       changed_at AS valid_from, valid_to, correction_id, name_contract_type, amt_income_total, amt_credit, amt_annuity,
+       days_employed, ext_source_2, ext_source_3
+FROM ended WHERE op = 'upsert'"""
+
 OUTCOME_LABEL_UPSERT_SQL = """
 SELECT sk_id_curr, outcome_id, target, observed_at, days_past_due, source
 FROM outcome_updates

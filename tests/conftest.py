@@ -21,7 +21,7 @@ SMALL_DIR = os.path.join(DATA_ROOT, "sf0.001")
 ODD_DIR = os.path.join(DATA_ROOT, "odd")
 
 INPUT_TABLES = ["loan_applications", "application_corrections", "outcome_updates", "csv_drops",
-                "scorecards", "default_targets", "applicant_links"]
+                "scorecards", "default_targets", "applicant_links", "loan_accounts", "loan_payments"]
 
 
 @pytest.fixture(scope="session")

@@ -6,10 +6,17 @@ from __future__ import annotations
 
 import pytest
 
-from scorewright.plans import applicant_reports, gold_reports, merge_jobs, monitoring_reports, raw_reports, scoring_reports
+from scorewright.plans import (applicant_reports, gated_load, gold_reports, loan_jobs, merge_jobs, monitoring_reports, raw_reports,
+                               scoring_reports, validation_reports)
 from tests.conftest import ODD_DIR, SMALL_DIR, assert_same_rows, duck_views
 
 JOBS = [
+    ("installment_ledger_build", loan_jobs.installment_ledger_build, loan_jobs.INSTALLMENT_LEDGER_BUILD_SQL),
+    ("loan_loss_by_band", loan_jobs.loan_loss_by_band, loan_jobs.LOAN_LOSS_BY_BAND_SQL),
+    ("application_history_build", merge_jobs.application_history_build, merge_jobs.APPLICATION_HISTORY_BUILD_SQL),
+    ("walk_forward_backtest", validation_reports.walk_forward_backtest, validation_reports.WALK_FORWARD_BACKTEST_SQL),
+    ("feature_information_value", validation_reports.feature_information_value, validation_reports.FEATURE_INFORMATION_VALUE_SQL),
+    ("gated_file_load", gated_load.gated_file_load, gated_load.GATED_FILE_LOAD_SQL),
     ("row_count", raw_reports.row_count, raw_reports.ROW_COUNT_SQL),
     ("default_case_count", raw_reports.default_case_count, raw_reports.DEFAULT_CASE_COUNT_SQL),
     ("null_profile", raw_reports.null_profile, raw_reports.NULL_PROFILE_SQL),
