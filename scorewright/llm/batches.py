@@ -7,13 +7,24 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.session import new_work_dir
 
 # Text bytes that a task turns into arrays at a time. A longer text is
 # handled whole, as a slice of its own.
 SLICE_BYTES = 8 << 20
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def hand_over_few_rows(spark: SparkSession, rows: int = 2000) -> None:
+    """Let the session hand at most ``rows`` rows at a time to Python workers.
+
+    Documents are long rows, and a batch of Spark's usual 10,000 is held several
+    times over, in the JVM and in the worker. A smaller number stays.
+    """
+    if not 0 < int(spark.conf.get(ROWS_PER_BATCH)) <= rows:
+        spark.conf.set(ROWS_PER_BATCH, str(rows))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
