@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm import decontamination, language, near_copies, packing, personal_data
-from scorewright.llm.batches import stored
+from scorewright.llm.batches import hand_over_few_rows, stored
 from scorewright.llm.tokens import load_tokenizer, tokenizer_json
 from scorewright.sources.tables import read_table
 
@@ -19,6 +19,7 @@ from scorewright.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every labelled language.
     Without any label, no language is known and only the former go."""
+    hand_over_few_rows(spark)
     classify = language.classifier(language.fit(docs))
     return docs.where(~classify("text").rejected)
 
@@ -37,6 +38,7 @@ def by_row(keyed: DataFrame) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the one with the smallest
     id, or the first of those if the id repeats."""
+    hand_over_few_rows(spark)
     keyed = with_row_keys(docs)
     found = near_copies.near_copies(by_row(keyed)).where("doc_id != component_id")
     copies = stored(found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")), "copies")
@@ -57,11 +59,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
+    hand_over_few_rows(spark)
     return personal_data.redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 4096."""
+    hand_over_few_rows(spark)
     tokenizer = tokenizer_json()
     end_id = load_tokenizer(tokenizer).token_to_id("<|endoftext|>")
     return packing.pack_documents(docs, tokenizer, end_id)
