@@ -170,7 +170,9 @@ SELECT 'repeated_id_fanout', CAST(coalesce(sum(j * (k - 1)), 0) AS BIGINT) FROM
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All Silver and Gold checks as one pass/fail report, stored with the load."""
+    """All Silver and Gold checks as one pass/fail report, stored with the load.
+    Beside it, ``load_status`` flags the load: ``failed`` with the names of the failed
+    checks, or ``passed``."""
     lay = layers(spark, data_dir)
     silver, star = lay.silver(), lay.star()
     nulls = profiling.null_profile(silver, [("null_ext2", "ext_source_2"), ("null_ext3", "ext_source_3")])
@@ -187,7 +189,11 @@ def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         ("over_long_strings", longs),
     ]
     gate = quality.quality_gate(checks)
-    return lay.store("quality_gate", gate)
+    report = lay.store("quality_gate", gate)
+    failed = F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("check_name"))))
+    lay.store("load_status", report.agg(failed.alias("failed_checks")).select(
+        F.when(F.size("failed_checks") > 0, "failed").otherwise("passed").alias("status"), "failed_checks"))
+    return report
 
 
 # ---- dashboard datasets ----------------------------------------------------

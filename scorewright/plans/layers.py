@@ -72,6 +72,7 @@ class Layers:
             sv = self.silver()
             df, self.cutoffs = scoring.score_and_band(sv, self.active_card())
             got = self.store("scored", df)
+            self.parameters()  # the fitted values belong to the load
         return got
 
     def parameters(self) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from scorewright.plans import gold_reports, raw_reports, scoring_reports
 from scorewright.plans.gold_reports import STAR_CTE
 from scorewright.plans.views_sql import SILVER_CTE
+from scorewright.plans.layers import layers
 from tests.conftest import ODD_DIR, SMALL_DIR, assert_same_rows, duck_views
 
 FOLDERS = pytest.mark.parametrize("folder", [SMALL_DIR, ODD_DIR], ids=["sf0.001", "odd"])
@@ -157,3 +158,14 @@ def test_sketches_stay_within_their_error_bounds(spark, folder):
     want = {s: 100.0 * k / n for s, k in counts.items() if 100.0 * k / n >= 1.0}
     assert hh.keys() == want.keys()
     assert all(hh[s] == pytest.approx(v) for s, v in want.items())
+
+
+@pytest.mark.parametrize("folder", [SMALL_DIR, ODD_DIR])
+def test_load_keeps_its_status_and_fitted_values(spark, folder):
+    report = gold_reports.gold_quality_gate(spark, folder).collect()
+    load = layers(spark, folder)
+    failed = sorted(r.check_name for r in report if not r.passed)
+    assert [tuple(r) for r in load.stored("load_status").collect()] == [("failed" if failed else "passed", failed)]
+    fitted = load.stored("scoring_parameters").first()
+    assert (fitted.p_low, fitted.p_high) == (load.cutoffs.low, load.cutoffs.high)
+    assert fitted.n_rows == load.applications().count()
