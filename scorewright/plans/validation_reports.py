@@ -1,5 +1,6 @@
-"""Checks of the active score that a fit on the same rows can't give: a
-back-test that only looks back, and how well each feature separates defaults."""
+"""Checks of the active score beyond its back-test on the rows it was fitted on:
+a back-test that only looks back, how well each feature separates defaults, how
+sure the lift is, and how long applications stay free of default."""
 
 from __future__ import annotations
 
@@ -10,9 +11,12 @@ from scorewright.functions.columns import band_from_cutoffs, band_rank, rate_pct
 from scorewright.functions.scorecard import scorecard_by_name
 from scorewright.operators import silver as silver_ops
 from scorewright.operators.quantiles import exact_quantiles
+from scorewright.operators.resampling import lift_interval
 from scorewright.operators.scoring import score
+from scorewright.operators.survival import followed_days, survival_curve
+from scorewright.operators.validation import default_rate_by_band
 from scorewright.plans.layers import ACTIVE_SCORECARD, layers
-from scorewright.plans.views_sql import CLEAN_CTE, SCORE_EXPR, SILVER_CTE
+from scorewright.plans.views_sql import CLEAN_CTE, SCORE_EXPR, SCORED_CTE, SILVER_CTE
 from scorewright.sources.tables import read_table
 
 NUMERIC_FEATURES = ["amt_income_total", "amt_credit", "amt_annuity", "ext_source_2", "ext_source_3", "employment_years",
@@ -92,6 +96,29 @@ def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("bins"), F.sum((g - b) * F.ln(g / b)).alias("information_value"))
 
 
+def band_lift_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The High band's default rate over the Low band's, with its 95% bootstrap
+    interval, to tell a real gain of a scorecard from chance. All NULL if a band
+    is missing or Low has no default."""
+    bands = {r.risk_band: (r.total_applicants, r.actual_defaults)
+             for r in default_rate_by_band(layers(spark, data_dir).scored()).collect()}
+    low, high = bands.get("Low"), bands.get("High")
+    row = (None, None, None)
+    if low and high and low[1]:
+        row = ((100.0 * high[1] / high[0]) / (100.0 * low[1] / low[0]), *lift_interval(low, high))
+    return spark.createDataFrame([row], "lift double, lift_low double, lift_high double")
+
+
+def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each band's applications still free of default, by days since
+    the application; those no longer observed are not counted as repaid."""
+    latest = F.struct("loaded_at", F.col("risk_score").isNull().alias("unscored"), "risk_score", "application_ts", "risk_band")
+    applications = layers(spark, data_dir).scored().groupBy("sk_id_curr").agg(F.max(latest).alias("row")).select(
+        "sk_id_curr", "row.application_ts", "row.risk_band")
+    followed = followed_days(applications, read_table(spark, data_dir, "outcome_updates"), ["risk_band"])
+    return survival_curve(followed, "risk_band").orderBy(band_rank("risk_band"), "day")
+
+
 WALK_FORWARD_BACKTEST_SQL = "WITH" + CLEAN_CTE + """,
 months AS (
   SELECT DISTINCT CAST(date_trunc('month', timezone('UTC', application_ts)) AS DATE) AS month FROM clean),
@@ -141,3 +168,23 @@ shares AS (
   FROM binned GROUP BY feature, bin)
 SELECT feature, count(*) AS bins, sum((g - b) * ln(g / b)) AS information_value
 FROM shares WHERE g IS NOT NULL AND b IS NOT NULL GROUP BY feature"""
+
+
+DEFAULT_SURVIVAL_CURVE_SQL = "WITH" + SCORED_CTE + """,
+applications AS (
+  SELECT sk_id_curr, application_ts, risk_band FROM scored
+  QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY loaded_at DESC, risk_score DESC NULLS FIRST, application_ts DESC) = 1),
+ends AS (
+  SELECT a.sk_id_curr, a.risk_band, a.application_ts, min(o.observed_at) FILTER (WHERE o.target = 1) AS defaulted_at,
+         max(o.observed_at) AS last_seen
+  FROM applications a JOIN outcome_updates o USING (sk_id_curr)
+  WHERE o.target IS NOT NULL AND o.observed_at >= a.application_ts GROUP BY ALL),
+followed AS (
+  SELECT risk_band, defaulted_at IS NOT NULL AS defaulted,
+         CAST((epoch_us(coalesce(defaulted_at, last_seen)) - epoch_us(application_ts)) // 86400000000 AS INTEGER) AS day FROM ends),
+days AS (
+  SELECT d.risk_band, d.day, (SELECT count(*) FROM followed f WHERE f.risk_band = d.risk_band AND f.day >= d.day) AS at_risk, d.defaults
+  FROM (SELECT risk_band, day, count(*) AS defaults FROM followed WHERE defaulted GROUP BY ALL) d)
+SELECT risk_band, day, at_risk, defaults,
+       100 * product(1 - defaults / at_risk) OVER (PARTITION BY risk_band ORDER BY day) AS survival_pct
+FROM days"""

@@ -15,6 +15,7 @@ JOBS = [
     ("loan_loss_by_band", loan_jobs.loan_loss_by_band, loan_jobs.LOAN_LOSS_BY_BAND_SQL),
     ("application_history_build", merge_jobs.application_history_build, merge_jobs.APPLICATION_HISTORY_BUILD_SQL),
     ("walk_forward_backtest", validation_reports.walk_forward_backtest, validation_reports.WALK_FORWARD_BACKTEST_SQL),
+    ("default_survival_curve", validation_reports.default_survival_curve, validation_reports.DEFAULT_SURVIVAL_CURVE_SQL),
     ("feature_information_value", validation_reports.feature_information_value, validation_reports.FEATURE_INFORMATION_VALUE_SQL),
     ("gated_file_load", gated_load.gated_file_load, gated_load.GATED_FILE_LOAD_SQL),
     ("row_count", raw_reports.row_count, raw_reports.ROW_COUNT_SQL),
