@@ -21,6 +21,7 @@ from scorewright.plans.layers import fresh_layers, layers
 from scorewright.plans.views_sql import SCORED_CTE
 from scorewright.schemas import APPLICATION_COLUMNS, FACT_COLUMNS
 from scorewright.session import new_work_dir
+from scorewright.sources.stored_fact import StoredFact
 from scorewright.sources.tables import VersionedTable, read_table
 
 
@@ -112,18 +113,19 @@ def outcome_label_upsert(spark: SparkSession, data_dir: str, state_dir: str | No
     return current_outcomes(spark, data_dir, state_dir).select(*merge.OUTCOME_COLUMNS)
 
 
-def fact_outcome_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact with is_default taken from the current outcomes.
+def fact_outcome_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The stored fact with is_default taken from the current outcomes.
 
-    The fact is copied once into a versioned table of this run and the
-    refresh is written as its next version, so the published star itself is
-    never rewritten and a second refresh with the same outcomes writes an
-    equal version.
+    The fact is built and stored once per ``state_dir``. Each call merges the
+    outcome feed and rewrites only the folders in which a flag changed, so the
+    same outcomes again write nothing.
     """
-    fact = VersionedTable(spark, f"{new_work_dir(spark, 'fact-refresh')}/fact")
-    fact.replace(layers(spark, data_dir).star().fact.select(*FACT_COLUMNS))
-    outcomes = current_outcomes(spark, data_dir)
-    return fact.replace(merge.refresh_default_flag(fact.current(), outcomes))
+    root = (state_dir or new_work_dir(spark, "fact-refresh")).rstrip("/")
+    fact = StoredFact(spark, root)
+    if not fact.exists():
+        fact.publish(layers(spark, data_dir).star().fact.select(*FACT_COLUMNS))
+    fact.refresh(current_outcomes(spark, data_dir, f"{root}/outcomes"))
+    return fact.rows().select(*FACT_COLUMNS)
 
 
 def rescoring_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

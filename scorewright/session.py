@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for. Adaptive execution re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions;
 # the session time zone only matters for display, because every calendar
-# computation in the library is done on UTC epoch values.
+# computation in the library is done on UTC epoch values. Streams keep their
+# state in RocksDB, on disk, as one that drops repeats holds a key per record.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
