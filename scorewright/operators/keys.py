@@ -25,6 +25,24 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def number_in_place(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name`` numbering the rows 1..N partition by partition, in their
+    present order and without moving them.
+
+    ``df`` reads a checkpoint, at most through steps that leave rows in their
+    partition, because the rows are read twice: to count and to number them.
+    """
+    local = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+    counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)) + 1).cast("long"))
+            .drop("_part", "_off", "_mid"))
+
+
 def with_dense_key(df: DataFrame, order_by: list[Column | str], name: str,
                    partitions: int | None = None) -> DataFrame:
     """Add ``name`` numbering the rows 1..N in ascending ``order_by`` order
@@ -36,17 +54,6 @@ def with_dense_key(df: DataFrame, order_by: list[Column | str], name: str,
     staged = df.withColumn("_tb", F.monotonically_increasing_id())
     ranged = (staged.repartitionByRange(n_parts, *order, F.col("_tb"))
               .sortWithinPartitions(*order, F.col("_tb"))
-              .withColumn("_mid", F.monotonically_increasing_id())
               .drop("_tb")
               .checkpoint(eager=True))
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    counts = ranged.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"))
-    keyed = (ranged.withColumn("_part", part)
-             .join(F.broadcast(offsets), "_part")
-             .withColumn(name, (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)) + 1).cast("long"))
-             .drop("_part", "_off", "_mid"))
-    return keyed
+    return number_in_place(ranged, name)

@@ -9,33 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.scorecard import Scorecard
-from scorewright.operators.keys import with_dense_key
-from scorewright.schemas import (BANDS, CLIENT_ATTRIBUTES, DIM_RISK_BAND_SCHEMA, FACT_COLUMNS)
+from scorewright.operators.keys import number_in_place, with_dense_key
+from scorewright.schemas import (BANDS, CLIENT_ATTRIBUTES, DIM_CLIENT_SCHEMA, DIM_LOAN_TYPE_SCHEMA, DIM_RISK_BAND_SCHEMA,
+                                 FACT_COLUMNS)
 
-# A dimension is broadcast into a join only when its row count is at most this.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after counting the rows; otherwise a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+MEASURES = {"amt_income": "amt_income_total", "amt_credit": "amt_credit", "amt_annuity": "amt_annuity",
+            "debt_to_income_ratio": "debt_to_income_ratio", "credit_annuity_ratio": "credit_annuity_ratio",
+            "risk_score": "risk_score", "is_default": "target"}
 
 
 def key_scored_rows(scored: DataFrame) -> DataFrame:
-    """Give each scored row its client_key: 1..N in ascending sk_id_curr."""
-    return with_dense_key(scored, ["sk_id_curr"], "client_key")
+    """Give each scored row its client_key: 1..N in ascending sk_id_curr. Only
+    the columns that the star needs are kept."""
+    needed = dict.fromkeys([src for _, src, _ in CLIENT_ATTRIBUTES] + list(MEASURES.values()) + ["name_contract_type", "risk_band"])
+    return with_dense_key(scored.select(*needed), ["sk_id_curr"], "client_key")
 
 
 def dim_client(keyed: DataFrame) -> DataFrame:
     """One dimension row per scored row, client attributes renamed."""
-    return keyed.select("client_key", *[F.col(src).alias(gold) for gold, src, _ in CLIENT_ATTRIBUTES])
+    return keyed.select("client_key", *[F.col(src).alias(gold) for gold, src, _ in CLIENT_ATTRIBUTES]).to(DIM_CLIENT_SCHEMA)
 
 
 def dim_loan_type(rows: DataFrame, column: str = "name_contract_type") -> DataFrame:
     """Distinct contract types (NULL included), keyed by value, NULL first."""
     distinct = rows.select(F.col(column).alias("contract_type")).distinct()
-    return with_dense_key(distinct, [F.col("contract_type").asc_nulls_first()], "loan_type_key") \
-        .select("loan_type_key", "contract_type")
+    return with_dense_key(distinct, [F.col("contract_type").asc_nulls_first()], "loan_type_key").to(DIM_LOAN_TYPE_SCHEMA)
 
 
 def band_descriptions(card: Scorecard) -> list[str]:
@@ -53,28 +51,27 @@ def dim_risk_band(spark: SparkSession, card: Scorecard) -> DataFrame:
     return spark.createDataFrame(rows, DIM_RISK_BAND_SCHEMA)
 
 
-def fact_loan_application(keyed: DataFrame, client: DataFrame, loan_type: DataFrame,
-                          risk_band: DataFrame) -> DataFrame:
+def fact_loan_application(keyed: DataFrame, loan_type: DataFrame, risk_band: DataFrame) -> DataFrame:
     """One fact row per matching (scored row, client row with the same id,
     loan type with the same non-NULL contract type, band by label).
 
-    The two small dimensions are broadcast after a size check; the client
-    dimension is as long as the fact, so that join shuffles on sk_id_curr
-    (adaptive execution splits a hot id). An id with k rows yields k * k fact
-    rows, as an inner join on a non-unique key does.
+    ``keyed`` comes from ``key_scored_rows``, and the two dimensions cover its
+    rows. Every row meets its own client row without a join. Only rows of
+    repeated ids also meet the id's other client rows, whose keys are
+    consecutive; an id with k rows so yields k * k fact rows, as an inner join
+    on a non-unique key does. Nothing is sorted to number the fact.
     """
-    a = keyed.where(F.col("name_contract_type").isNotNull()).select(
-        F.col("client_key").alias("_row_key"), "sk_id_curr", "name_contract_type", "risk_band",
-        F.col("amt_income_total").alias("amt_income"), "amt_credit", "amt_annuity",
-        "debt_to_income_ratio", "credit_annuity_ratio", "risk_score",
-        F.col("target").cast("int").alias("is_default"))
-    lt = broadcast_if_small(loan_type.where(F.col("contract_type").isNotNull()))
-    a = a.join(lt, a["name_contract_type"] == lt["contract_type"], "inner")
-    a = a.join(F.broadcast(risk_band.select("risk_band_key", "risk_band")), "risk_band", "inner")
-    c = client.select(F.col("sk_id_curr").alias("_c_id"), "client_key")
-    joined = a.join(c, a["sk_id_curr"] == c["_c_id"], "inner")
-    keyed_fact = with_dense_key(joined, ["_row_key", "client_key"], "fact_key")
-    return keyed_fact.select(*FACT_COLUMNS)
+    rows = keyed.where(F.col("sk_id_curr").isNotNull() & F.col("name_contract_type").isNotNull()).select(
+        "client_key", "sk_id_curr", F.col("name_contract_type").alias("contract_type"), "risk_band",
+        *[F.col(src).alias(gold) for gold, src in MEASURES.items()]).withColumn("is_default", F.col("is_default").cast("int"))
+    own = number_in_place(rows, "fact_key")
+
+    repeated = keyed.groupBy("sk_id_curr").agg(F.min("client_key").alias("_first"), F.max("client_key").alias("_last")).where("_last > _first")
+    others = (rows.join(repeated, "sk_id_curr").withColumn("_other", F.explode(F.sequence("_first", "_last")))
+              .where("_other != client_key").withColumn("client_key", F.col("_other")).drop("_first", "_last", "_other").checkpoint())
+    others = number_in_place(others, "fact_key").withColumn("fact_key", F.col("fact_key") + F.lit(rows.count()))
+    return (own.unionByName(others).join(loan_type, "contract_type")
+            .join(F.broadcast(risk_band.select("risk_band_key", "risk_band")), "risk_band").select(*FACT_COLUMNS))
 
 
 @dataclass

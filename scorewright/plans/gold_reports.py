@@ -1,8 +1,8 @@
 """Gold jobs: the star schema, its quality checks and the dashboard queries.
 
-The star is built once per input folder and session from the stored scored
-layer. The band and loan-type dimensions are tiny and broadcast (after a row
-count check); the client dimension is as long as the fact, so joins to it
+The tables of the star are built when first asked for, once per input folder and
+session. The band dimension has three rows and is broadcast, and Spark broadcasts
+the loan types by the size of their stored file; the client dimension is as long as the fact, so joins to it
 shuffle on client_key.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.columns import rate_pct
 from scorewright.operators import profiling, quality
 from scorewright.operators.profiling import row_total
-from scorewright.operators.star import broadcast_if_small, fact_clustered_write
+from scorewright.operators.star import fact_clustered_write
 from scorewright.plans.layers import fact_star_view, layers
 from scorewright.plans.views_sql import SCORED_CTE
 from scorewright.session import new_work_dir
@@ -81,7 +81,7 @@ SELECT sk_id_curr, loan_type_key, risk_band_key, amt_income, amt_credit, amt_ann
 
 def dim_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension: one keyed row per scored application."""
-    return _star(spark, data_dir).dim_client
+    return layers(spark, data_dir).dim_client()
 
 
 DIM_CLIENT_SQL = "WITH " + STAR_CTE + "\nSELECT * FROM dim_client"
@@ -89,7 +89,7 @@ DIM_CLIENT_SQL = "WITH " + STAR_CTE + "\nSELECT * FROM dim_client"
 
 def dim_loan_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan type dimension from distinct contract types, NULL first."""
-    return _star(spark, data_dir).dim_loan_type
+    return layers(spark, data_dir).dim_loan_type()
 
 
 DIM_LOAN_TYPE_SQL = """
@@ -101,7 +101,7 @@ def band_by_contract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star query: loans, mean score and defaults per band and loan type."""
     star = _star(spark, data_dir)
     f = (star.fact.join(F.broadcast(star.dim_risk_band.select("risk_band_key", "risk_band")), "risk_band_key")
-         .join(broadcast_if_small(star.dim_loan_type), "loan_type_key"))
+         .join(star.dim_loan_type, "loan_type_key"))
     return (f.groupBy("risk_band", "contract_type")
             .agg(F.count(F.lit(1)).alias("total_loans"), F.avg("risk_score").alias("avg_risk_score"),
                  F.sum(F.col("is_default").cast("long")).alias("actual_defaults"))
@@ -220,7 +220,7 @@ def portfolio_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     per = (star.fact.groupBy("loan_type_key")
            .agg(F.count(F.lit(1)).alias("applications"), F.sum("amt_credit").alias("credit_volume")))
     total = row_total(star.fact)
-    return (per.join(broadcast_if_small(star.dim_loan_type), "loan_type_key")
+    return (per.join(star.dim_loan_type, "loan_type_key")
             .select("contract_type", F.col("applications").cast("long"), "credit_volume",
                     (F.lit(100.0) * F.col("applications") / F.lit(float(total))).alias("share_pct")))
 
@@ -306,8 +306,6 @@ def filter_fact(star, filters: dict[str, list[str]]) -> DataFrame:
     for column, values in filters.items():
         dim, key = homes[column]
         keys = dim.where(F.col(column).isin(list(values))).select(key)
-        if key != "client_key":
-            keys = broadcast_if_small(keys)
         f = f.join(keys, key, "left_semi")
     return f
 
@@ -328,9 +326,9 @@ def applicant_drillthrough(spark: SparkSession, data_dir: str, risk_band: str =
     star = _star(spark, data_dir)
     f = filter_fact(star, {"risk_band": [risk_band], "education_type": [education_type]})
     top = f.orderBy(F.col("risk_score").desc_nulls_last(), F.col("sk_id_curr").asc()).limit(n)
-    v = (top.join(F.broadcast(star.dim_risk_band.select("risk_band_key", "risk_band")), "risk_band_key", "left")
-         .join(broadcast_if_small(star.dim_loan_type), "loan_type_key", "left")
-         .join(star.dim_client.select("client_key", "education_type", "occupation_type"), "client_key", "left"))
+    v = (star.dim_client.select("client_key", "education_type", "occupation_type").join(F.broadcast(top), "client_key")
+         .join(star.dim_loan_type, "loan_type_key")
+         .join(F.broadcast(star.dim_risk_band.select("risk_band_key", "risk_band")), "risk_band_key"))
     return (v.select("sk_id_curr", "risk_score", "risk_band", "contract_type", "education_type", "occupation_type",
                      "amt_credit", "debt_to_income_ratio", "is_default")
             .orderBy(F.col("risk_score").desc_nulls_last(), F.col("sk_id_curr").asc()))

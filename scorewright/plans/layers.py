@@ -35,6 +35,7 @@ class Layers:
     card: Scorecard | None = None
     cutoffs: Cutoffs | None = None
     source: DataFrame | None = None
+    _keyed: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
@@ -99,16 +100,32 @@ class Layers:
             got = self.store("calibration_blocks", isotonic_blocks(self.scored(), "risk_score", "target"))
         return got.orderBy("score_min")
 
+    def keyed(self) -> DataFrame:
+        """The scored rows with their client keys."""
+        if self._keyed is None:
+            self._keyed = star_ops.key_scored_rows(self.scored())
+        return self._keyed
+
+    def dim_client(self) -> DataFrame:
+        got = self.stored("dim_client")
+        return self.store("dim_client", star_ops.dim_client(self.keyed())) if got is None else got
+
+    def dim_loan_type(self) -> DataFrame:
+        got = self.stored("dim_loan_type")
+        return self.store("dim_loan_type", star_ops.dim_loan_type(self.applications())) if got is None else got
+
+    def dim_risk_band(self) -> DataFrame:
+        got = self.stored("dim_risk_band")
+        return self.store("dim_risk_band", star_ops.dim_risk_band(self.spark, self.active_card())) if got is None else got
+
+    def fact(self) -> DataFrame:
+        got = self.stored("fact")
+        if got is None:
+            got = self.store("fact", star_ops.fact_loan_application(self.keyed(), self.dim_loan_type(), self.dim_risk_band()))
+        return got
+
     def star(self) -> star_ops.Star:
-        if self.stored("fact") is None:
-            keyed = star_ops.key_scored_rows(self.scored())
-            client = self.store("dim_client", star_ops.dim_client(keyed))
-            loan_type = self.store("dim_loan_type", star_ops.dim_loan_type(self.scored()))
-            band = self.store("dim_risk_band", star_ops.dim_risk_band(self.spark, self.active_card()))
-            fact = star_ops.fact_loan_application(keyed, client, loan_type, band)
-            self.store("fact", fact)
-        return star_ops.Star(self.stored("dim_client"), self.stored("dim_loan_type"),
-                             self.stored("dim_risk_band"), self.stored("fact"))
+        return star_ops.Star(self.dim_client(), self.dim_loan_type(), self.dim_risk_band(), self.fact())
 
 
 _CACHE: dict = {}
@@ -137,6 +154,6 @@ def fact_star_view(star: star_ops.Star) -> DataFrame:
     dimensions are tiny and broadcast, the client join shuffles on its key."""
     f = star.fact
     f = f.join(F.broadcast(star.dim_risk_band.select("risk_band_key", "risk_band")), "risk_band_key", "left")
-    f = f.join(star_ops.broadcast_if_small(star.dim_loan_type), "loan_type_key", "left")
+    f = f.join(star.dim_loan_type, "loan_type_key", "left")
     c = star.dim_client.select("client_key", "gender", "age_years", "education_type", "occupation_type")
     return f.join(c, "client_key", "left")

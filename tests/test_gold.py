@@ -9,11 +9,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from scorewright.operators import star
 from scorewright.plans import gold_reports, raw_reports, scoring_reports
 from scorewright.plans.gold_reports import STAR_CTE
 from scorewright.plans.views_sql import SILVER_CTE
-from scorewright.plans.layers import layers
+from scorewright.plans.layers import fresh_layers, layers
+from scorewright.schemas import DIM_CLIENT_SCHEMA
 from tests.conftest import ODD_DIR, SMALL_DIR, assert_same_rows, duck_views
 
 FOLDERS = pytest.mark.parametrize("folder", [SMALL_DIR, ODD_DIR], ids=["sf0.001", "odd"])
@@ -169,3 +172,25 @@ def test_load_keeps_its_status_and_fitted_values(spark, folder):
     fitted = load.stored("scoring_parameters").first()
     assert (fitted.p_low, fitted.p_high) == (load.cutoffs.low, load.cutoffs.high)
     assert fitted.n_rows == load.applications().count()
+
+
+def test_dimensions_are_built_alone_and_keep_their_declared_types(spark):
+    alone = fresh_layers(spark, SMALL_DIR)
+    alone.dim_loan_type()
+    assert alone.stored("scored") is None
+    alone.dim_client()
+    assert alone.stored("fact") is None
+
+    wide = alone.keyed().withColumns({"cnt_children": F.col("cnt_children").cast("long"), "employment_years": F.col("employment_years").cast("float")})
+    assert [(f.name, f.dataType) for f in star.dim_client(wide).schema] == [(f.name, f.dataType) for f in DIM_CLIENT_SCHEMA]
+
+
+def test_fact_is_numbered_without_a_sort(spark):
+    load = layers(spark, ODD_DIR)
+    plan = star.fact_loan_application(load.keyed(), load.dim_loan_type(), load.dim_risk_band())._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort " not in plan and "RepartitionByExpression" not in plan
+
+
+def test_drillthrough_sends_its_rows_to_the_clients(spark):
+    plan = gold_reports.applicant_drillthrough(spark, SMALL_DIR)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan.split("GlobalLimit")[0]
