@@ -11,6 +11,7 @@ same order.
 from __future__ import annotations
 
 import hashlib
+import math
 from bisect import bisect_left
 
 import numpy as np
@@ -83,24 +84,48 @@ def half_replaced(text: str, other: str) -> str:
     return text[:len(text) - n] + other[:n]
 
 
+def _range_of(tops: np.ndarray, ids: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The ids, and the first range whose top is not below each. Null ids come first."""
+    known = ids.fillna(tops[0] - 1).to_numpy(np.int64) if ids.isna().any() else ids.to_numpy(np.int64)
+    return known, np.searchsorted(tops, known).clip(max=len(tops) - 1)
+
+
+def range_tops(docs: DataFrame) -> np.ndarray:
+    """Greatest ids of ranges of about ROWS_PER_RANGE documents.
+
+    Wide ranges are found first and split after that, so that no quantile
+    sketch has to tell apart more than the square root of all ranges.
+    """
+    parts = math.ceil(math.sqrt(-(-docs.count() // ROWS_PER_RANGE)))
+    if parts < 2:
+        return np.zeros(1, np.int64)
+    cuts = F.percentile_approx("doc_id", [i / parts for i in range(1, parts + 1)], 10 * parts)
+    wide = np.unique(np.array(docs.select(cuts).first()[0] or [0], np.int64))
+
+    @F.pandas_udf("int")
+    def wide_range(ids: pd.Series) -> pd.Series:
+        return pd.Series(_range_of(wide, ids)[1])
+
+    found = docs.where("doc_id is not null").groupBy(wide_range("doc_id")).agg(cuts.alias("tops")).collect()
+    return np.unique(np.array([top for row in found for top in row.tops] or [0], np.int64))
+
+
 def id_ranges(docs: DataFrame) -> DataFrame:
     """Deal documents into ranges of descending ids, in columns ``range`` and
-    ``borrowed``. Every range also borrows the first document of the range
-    after it, so each document meets its successor within one range."""
-    n = -(-docs.count() // ROWS_PER_RANGE)
-    tops = docs.select(F.percentile_approx("doc_id", [i / n for i in range(1, n + 1)], 10 * n)).first()[0] if n > 1 else None
-    tops = np.unique(np.array(tops or [0], np.int64))
+    ``borrowed``, with a partition for each range. Every range also borrows the
+    first document of the range after it, so each document meets its successor
+    within one range."""
+    tops = range_tops(docs)
     if len(tops) == 1:
-        return docs.withColumns({"range": F.lit(0), "borrowed": F.lit(False)})
+        return docs.withColumns({"range": F.lit(0), "borrowed": F.lit(False)}).repartitionById(1, "range")
 
     @F.pandas_udf("array<int>")
     def ranges(ids: pd.Series) -> pd.Series:
-        known = ids.fillna(tops[0] - 1).to_numpy(np.int64) if ids.isna().any() else ids.to_numpy(np.int64)
-        own = np.searchsorted(tops, known).clip(max=len(tops) - 1)
+        known, own = _range_of(tops, ids)
         return pd.Series([[r, (r + 1) % len(tops)] if i == tops[r] else [r] for r, i in zip(own.tolist(), known.tolist())])
 
     return docs.select("*", F.posexplode(ranges("doc_id")).alias("borrowed", "range")).withColumn(
-        "borrowed", F.col("borrowed") > 0)
+        "borrowed", F.col("borrowed") > 0).repartitionById(len(tops), "range")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -151,4 +176,4 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     ranged = id_ranges(docs.select("doc_id", "text"))
     order = ["range", "borrowed", F.desc_nulls_last("doc_id"), "text"]
-    return ranged.repartition("range").sortWithinPartitions(*order).mapInArrow(compare, SCHEMA)
+    return ranged.sortWithinPartitions(*order).mapInArrow(compare, SCHEMA)

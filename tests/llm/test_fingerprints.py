@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from scorewright.llm import fingerprints, queries
 from tests.conftest import SMALL_DIR
@@ -71,3 +72,12 @@ def test_small_edits_of_long_texts_show():
     prints = {fingerprints.fingerprint(text[:a] + words(52)[:360] + text[a + 360:]) for a in range(0, 40_000, 400)}
     assert len(prints | {fingerprints.fingerprint(text)}) == 101
     assert all(fingerprints.likeness(p, fingerprints.fingerprint(text)) > 0.95 for p in prints)
+
+
+def test_ranges_are_of_like_size(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 100)
+    skewed = spark.range(10_000).select((F.col("id") * F.col("id") * F.col("id")).alias("doc_id"), F.lit("text").alias("text"))
+    ranged = fingerprints.id_ranges(skewed).withColumn("part", F.spark_partition_id())
+    sizes = ranged.groupBy("range").agg(F.count("*").alias("n"), F.count_distinct("part").alias("parts"), F.count_if("borrowed").alias("borrowed")).collect()
+    assert 90 <= len(sizes) <= 110 and max(r.n for r in sizes) <= 150
+    assert all(r.parts == 1 and r.borrowed == 1 for r in sizes)
