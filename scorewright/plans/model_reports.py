@@ -10,6 +10,7 @@ from scorewright.operators.benchmark_model import train_and_compare
 from scorewright.functions.columns import band_rank, rate_pct
 from scorewright.operators.isotonic import band_calibration
 from scorewright.operators.quantiles import approx_quantiles
+from scorewright.operators.reasons import with_reasons
 from scorewright.plans.layers import layers
 
 
@@ -57,3 +58,13 @@ def learned_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model and split, with the learned coefficients beside the rule weights."""
     lay = layers(spark, data_dir)
     return train_and_compare(lay.scored(), lay.active_card())
+
+
+def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every application, what raised its score above the usual and how
+    many points separate it from the next better band, to explain a decision."""
+    lay = layers(spark, data_dir)
+    rows = with_reasons(lay.scored(), lay.active_card())
+    score = F.col("risk_score")
+    above = F.when(F.col("risk_band") == "Medium", score - F.lit(lay.cutoffs.low)).when(F.col("risk_band") == "High", score - F.lit(lay.cutoffs.high))
+    return rows.select("sk_id_curr", "risk_score", "risk_band", "reasons", above.alias("points_above_lower_band"))
