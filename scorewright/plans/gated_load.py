@@ -44,12 +44,29 @@ class GatedStore:
     def load(self, applications: DataFrame, card, max_files: int | None = None) -> DataFrame:
         """Load the files that are new, in order of name and at most ``max_files``
         of them, and return the log. A file is complete when it first appears."""
-        files = applications.select("source_file").distinct().join(self.log().select("source_file"), "source_file", "left_anti")
+        files = applications.select("source_file").distinct().join(F.broadcast(self.log().select("source_file")), "source_file", "left_anti")
         if max_files is not None:
             files = files.orderBy("source_file").limit(max_files)
         if files.isEmpty():
             return self.log()
-        silver, _ = silver_ops.to_silver(applications.join(files, "source_file", "left_semi"), PUBLISHED_MEDIANS, keep=["source_file"])
+        scored, results = self.judged(applications, files, card)
+        routed = scored.join(F.broadcast(results.select("source_file", "status")), "source_file").withColumn("file", F.col("source_file"))
+        # Keeps a file mostly in one task; adaptive execution splits a file much larger than the rest.
+        (routed.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("status", "file").parquet(self.rows_dir))
+        results.select(*self.log().columns).coalesce(1).write.mode("append").parquet(self.log_dir)
+        return self.log()
+
+    @staticmethod
+    def judged(applications: DataFrame, files: DataFrame, card) -> tuple[DataFrame, DataFrame]:
+        """The scored rows of the given files, and the result of each file.
+
+        The list of files is sent to the rows. Were the rows shuffled by file
+        instead, their counts would need no further shuffle, and the single task
+        that writes the log would read the whole table.
+        """
+        new = applications.join(F.broadcast(files), "source_file", "left_semi")
+        silver, _ = silver_ops.to_silver(new, PUBLISHED_MEDIANS, keep=["source_file"])
         scored, _ = scoring.score_and_band(silver, card, scoring.Cutoffs(*PUBLISHED_V2_CUTOFFS))
         outlier = F.coalesce(F.col("days_employed") > RESIDUAL_OUTLIER_LIMIT, F.lit(False))
         over_long = F.greatest(*[F.coalesce(F.length(source) > limit, F.lit(False)) for _, source, limit in DECLARED_LENGTHS])
@@ -60,12 +77,7 @@ class GatedStore:
         published = (F.col("residual_outliers") == 0) & (F.col("over_long_rows") == 0)
         results = results.withColumn("status", F.when(published, "published").otherwise("held")).withColumns(
             {f"{b.lower()}_rows": F.when(published, F.col(f"{b.lower()}_rows")).otherwise(0) for b in BANDS})
-        routed = scored.join(results.select("source_file", "status"), "source_file").withColumn("file", F.col("source_file"))
-        # Keeps a file mostly in one task; adaptive execution splits a file much larger than the rest.
-        (routed.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("status", "file").parquet(self.rows_dir))
-        results.select(*self.log().columns).coalesce(1).write.mode("append").parquet(self.log_dir)
-        return self.log()
+        return scored, results
 
 
 def gated_file_load(spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files: int | None = None) -> DataFrame:
