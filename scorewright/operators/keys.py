@@ -6,8 +6,8 @@ leaves gaps. Instead the rows are range-partitioned on the ordering columns
 still spread over many partitions), sorted within each partition and numbered
 there; the count of every earlier partition is added as an offset. The
 offsets form a table with one row per partition, which is broadcast. The
-ranged rows are checkpointed so that counting and numbering see the same
-partitioning.
+rows are stored with their places before they are counted, so that counting
+and numbering see the same places, however the stored files are read.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewright.session import ensure_checkpoint_dir
+from scorewright.session import new_work_dir
+from scorewright.sources.tables import write_and_read
 
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -26,13 +27,11 @@ def _partitions(df: DataFrame) -> int:
 
 
 def number_in_place(df: DataFrame, name: str) -> DataFrame:
-    """Add ``name`` numbering the rows 1..N partition by partition, in their
-    present order and without moving them.
-
-    ``df`` reads a checkpoint, at most through steps that leave rows in their
-    partition, because the rows are read twice: to count and to number them.
-    """
-    local = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+    """Store the rows and add ``name``, which numbers them 1..N partition by
+    partition, in their present order and without moving them."""
+    placed = write_and_read(df.withColumn("_mid", F.monotonically_increasing_id()), new_work_dir(df.sparkSession, "numbered") + "/rows")
+    place = F.coalesce("_mid", F.lit(0))  # never null, which stored columns cannot declare
+    local = placed.withColumn("_mid", place).withColumn("_part", F.shiftright("_mid", _ROW_BITS))
     counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
@@ -48,12 +47,10 @@ def with_dense_key(df: DataFrame, order_by: list[Column | str], name: str,
     """Add ``name`` numbering the rows 1..N in ascending ``order_by`` order
     (NULLs first). Rows equal on ``order_by`` get consecutive keys in an
     unspecified order."""
-    ensure_checkpoint_dir(df.sparkSession)
     n_parts = partitions or _partitions(df)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     staged = df.withColumn("_tb", F.monotonically_increasing_id())
     ranged = (staged.repartitionByRange(n_parts, *order, F.col("_tb"))
               .sortWithinPartitions(*order, F.col("_tb"))
-              .drop("_tb")
-              .checkpoint(eager=True))
+              .drop("_tb"))
     return number_in_place(ranged, name)

@@ -30,3 +30,14 @@ def test_file_results_are_counted_before_rows_are_shuffled(large):
     applications = read_table(large, SMALL_DIR, "loan_applications")
     _, results = GatedStore.judged(applications, applications.select("source_file").distinct(), V2)
     assert "SortMergeJoin" not in plan_of(results)
+
+
+def test_numbers_hold_however_the_rows_are_read(spark):
+    keyed = keys.with_dense_key(spark.range(5000).select((F.col("id") * 7 % 5000).alias("k")), ["k"], "key", partitions=5)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert keyed.where("key != k + 1").count() == 0 and keyed.count() == 5000
+        assert "Scan ExistingRDD" not in plan_of(keyed)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
