@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scorecard import Scorecard
 from scorewright.operators.keys import number_in_place, with_dense_key
+from scorewright.operators.profiling import row_total
 from scorewright.schemas import (BANDS, CLIENT_ATTRIBUTES, DIM_CLIENT_SCHEMA, DIM_LOAN_TYPE_SCHEMA, DIM_RISK_BAND_SCHEMA,
                                  FACT_COLUMNS)
+from scorewright.session import new_work_dir
+from scorewright.sources.tables import write_and_read
+
+# Up to this many repeated ids are sent to every task, about 100 MB.
+MAX_SENT_IDS = 2_000_000
 
 MEASURES = {"amt_income": "amt_income_total", "amt_credit": "amt_credit", "amt_annuity": "amt_annuity",
             "debt_to_income_ratio": "debt_to_income_ratio", "credit_annuity_ratio": "credit_annuity_ratio",
@@ -64,14 +70,16 @@ def fact_loan_application(keyed: DataFrame, loan_type: DataFrame, risk_band: Dat
     rows = keyed.where(F.col("sk_id_curr").isNotNull() & F.col("name_contract_type").isNotNull()).select(
         "client_key", "sk_id_curr", F.col("name_contract_type").alias("contract_type"), "risk_band",
         *[F.col(src).alias(gold) for gold, src in MEASURES.items()]).withColumn("is_default", F.col("is_default").cast("int"))
-    own = number_in_place(rows, "fact_key")
 
     repeated = keyed.groupBy("sk_id_curr").agg(F.min("client_key").alias("_first"), F.max("client_key").alias("_last")).where("_last > _first")
+    repeated = write_and_read(repeated, new_work_dir(keyed.sparkSession, "repeated") + "/ids")
+    if row_total(repeated) <= MAX_SENT_IDS:  # else the rows are shuffled to them
+        repeated = F.broadcast(repeated)
     others = (rows.join(repeated, "sk_id_curr").withColumn("_other", F.explode(F.sequence("_first", "_last")))
-              .where("_other != client_key").withColumn("client_key", F.col("_other")).drop("_first", "_last", "_other").checkpoint())
-    others = number_in_place(others, "fact_key").withColumn("fact_key", F.col("fact_key") + F.lit(rows.count()))
-    return (own.unionByName(others).join(loan_type, "contract_type")
-            .join(F.broadcast(risk_band.select("risk_band_key", "risk_band")), "risk_band").select(*FACT_COLUMNS))
+              .where("_other != client_key").withColumn("client_key", F.col("_other")).drop("_first", "_last", "_other"))
+    fact = (rows.unionByName(others).join(loan_type, "contract_type")
+            .join(F.broadcast(risk_band.select("risk_band_key", "risk_band")), "risk_band"))
+    return number_in_place(fact.select(*[c for c in FACT_COLUMNS if c != "fact_key"]), "fact_key").select(*FACT_COLUMNS)
 
 
 @dataclass

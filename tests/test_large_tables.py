@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.functions.scorecard import V1, V2
-from scorewright.operators import keys, scoring
+from scorewright.operators import keys, scoring, star
 from scorewright.plans.gated_load import GatedStore
 from scorewright.plans.layers import layers
 from scorewright.sources.tables import read_table
@@ -41,3 +41,9 @@ def test_numbers_hold_however_the_rows_are_read(spark):
         assert "Scan ExistingRDD" not in plan_of(keyed)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_fact_is_read_from_stored_rows(spark):
+    load = layers(spark, SMALL_DIR)
+    fact = star.fact_loan_application(load.keyed(), load.dim_loan_type(), load.dim_risk_band())
+    assert "ExistingRDD" not in plan_of(fact)
