@@ -24,10 +24,18 @@ SCORECARD_FIELDS = (
     "tenure_null_points", "tenure_lt1_points", "tenure_lt3_points",
     "w_ext2", "w_ext3", "w_anomaly", "band_p_low", "band_p_high",
 )
+SCORECARD_SCHEMA = ", ".join(f"{f} {'string' if f in ('scorecard', 'status') else 'int' if f.endswith('_points') else 'double'}"
+                             for f in SCORECARD_FIELDS)
+
+
+def _number(value: float | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(float(value))
 
 
 @dataclass(frozen=True)
 class Scorecard:
+    """One scorecard. Its numbers may also be columns, to score every
+    row with the scorecard that was joined to it."""
     scorecard: str
     status: str
     w_leverage: float
@@ -45,7 +53,7 @@ class Scorecard:
     def terms(self, dti="debt_to_income_ratio", years="employment_years",
               ext2="ext_source_2", ext3="ext_source_3", flag="is_employment_anomaly") -> list[tuple[str, Column]]:
         """The five unweighted terms, in the order they are added."""
-        lev = F.coalesce(col(dti), F.lit(float(self.leverage_if_null)))
+        lev = F.coalesce(col(dti), _number(self.leverage_if_null))
         ten = tenure_points(years, self.tenure_null_points, self.tenure_lt1_points, self.tenure_lt3_points)
         return [("leverage", lev), ("tenure", ten), ("ext2_shortfall", F.lit(1.0) - col(ext2)),
                 ("ext3_shortfall", F.lit(1.0) - col(ext3)), ("anomaly", col(flag))]
@@ -58,8 +66,9 @@ class Scorecard:
     def score(self, **columns) -> Column:
         """The risk score as one arithmetic expression."""
         total = None
-        for (_, term), w in zip(self.terms(**columns), self.weights()):
-            part = term * F.lit(w)
+        weights = (self.w_leverage, self.w_tenure, self.w_ext2, self.w_ext3, self.w_anomaly)
+        for (_, term), w in zip(self.terms(**columns), weights):
+            part = term * _number(w)
             total = part if total is None else total + part
         return total
 

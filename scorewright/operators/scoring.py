@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import band_from_cutoffs
-from scorewright.functions.scorecard import Scorecard
+from scorewright.functions.scorecard import SCORECARD_FIELDS, SCORECARD_SCHEMA, Scorecard
 from scorewright.operators.quantiles import exact_quantiles, global_quantiles
 
 
@@ -47,12 +47,13 @@ def multi_scorecard_scores(silver: DataFrame, cards: list[Scorecard],
                            keep: list[str] = ("target",)) -> DataFrame:
     """One row per (input row, scorecard) with that scorecard's score.
 
-    The scorecard table is small and fixed, so the scores are one array of
-    literal-weight expressions exploded per row; the rows are read once.
+    The scorecard table is small and fixed, so it is sent to the rows, which are
+    read once. All scorecards share one expression over the joined weights: one
+    expression for each would make the generated code too long to be compiled.
     """
-    arr = F.array(*[F.struct(F.lit(c.scorecard).alias("scorecard"), c.score().alias("risk_score"))
-                    for c in cards])
-    return silver.select(*keep, F.explode(arr).alias("s")).select(*keep, "s.scorecard", "s.risk_score")
+    table = silver.sparkSession.createDataFrame([tuple(c.as_dict()[f] for f in SCORECARD_FIELDS) for c in cards], SCORECARD_SCHEMA)
+    joined = silver.crossJoin(F.broadcast(table))
+    return joined.select(*keep, "scorecard", Scorecard(*[F.col(f) for f in SCORECARD_FIELDS]).score().alias("risk_score"))
 
 
 def fit_cutoffs_per_scorecard(scores: DataFrame, cards: list[Scorecard]) -> dict[str, Cutoffs]:

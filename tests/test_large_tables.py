@@ -47,3 +47,14 @@ def test_fact_is_read_from_stored_rows(spark):
     load = layers(spark, SMALL_DIR)
     fact = star.fact_loan_application(load.keyed(), load.dim_loan_type(), load.dim_risk_band())
     assert "ExistingRDD" not in plan_of(fact)
+
+
+def test_all_scorecards_share_one_expression(spark):
+    silver = layers(spark, SMALL_DIR).silver()
+    cards = [V1, V2]
+    scores = scoring.multi_scorecard_scores(silver, cards, keep=["sk_id_curr"])
+    assert plan_of(scores).count("CASE WHEN") == plan_of(scoring.multi_scorecard_scores(silver, cards[:1])).count("CASE WHEN")
+    for card in cards:
+        alone = scoring.score(silver, card).select("sk_id_curr", "risk_score")
+        together = scores.where(F.col("scorecard") == card.scorecard).select("sk_id_curr", "risk_score")
+        assert alone.exceptAll(together).count() == 0 and together.count() == alone.count()
