@@ -73,10 +73,8 @@ def fit_cutoffs_per_scorecard(scores: DataFrame, cards: list[Scorecard]) -> dict
 
 def band_per_scorecard(scores: DataFrame, cutoffs: dict[str, Cutoffs]) -> DataFrame:
     """Band the stacked scores of :func:`multi_scorecard_scores`, each with
-    its scorecard's cut-offs (literal expressions per scorecard)."""
-    lo = F.lit(None).cast("double")
-    hi = F.lit(None).cast("double")
-    for name, c in cutoffs.items():
-        lo = F.when(F.col("scorecard") == name, F.lit(c.low).cast("double")).otherwise(lo)
-        hi = F.when(F.col("scorecard") == name, F.lit(c.high).cast("double")).otherwise(hi)
-    return scores.withColumn("risk_band", band_from_cutoffs("risk_score", lo, hi))
+    its scorecard's cut-offs, which are joined by its name."""
+    limits = scores.sparkSession.createDataFrame([(name, c.low, c.high) for name, c in cutoffs.items()],
+                                                 "scorecard string, _low double, _high double")
+    return (scores.join(F.broadcast(limits), "scorecard", "left").select(*scores.columns, "_low", "_high")
+            .withColumn("risk_band", band_from_cutoffs("risk_score", F.col("_low"), F.col("_high"))).drop("_low", "_high"))

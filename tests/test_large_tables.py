@@ -58,3 +58,11 @@ def test_all_scorecards_share_one_expression(spark):
         alone = scoring.score(silver, card).select("sk_id_curr", "risk_score")
         together = scores.where(F.col("scorecard") == card.scorecard).select("sk_id_curr", "risk_score")
         assert alone.exceptAll(together).count() == 0 and together.count() == alone.count()
+
+
+def test_bands_share_one_expression(spark):
+    scores = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", None)], "scorecard string, risk_score double")
+    cutoffs = {"a": scoring.Cutoffs(1.0, 2.0), "b": scoring.Cutoffs(0.0, 0.5), "c": scoring.Cutoffs(None, None)}
+    banded = scoring.band_per_scorecard(scores, cutoffs)
+    assert {r.scorecard: r.risk_band for r in banded.collect()} == {"a": "Low", "b": "High", "c": "High"}
+    assert plan_of(banded).count("WHEN") == plan_of(scoring.band_per_scorecard(scores, {"a": cutoffs["a"]})).count("WHEN")
