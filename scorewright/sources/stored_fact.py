@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.sources.tables import VersionedTable, file_statuses
+from scorewright.session import new_work_dir
+from scorewright.sources.tables import VersionedTable, file_statuses, write_and_read
 
 ROWS_PER_FOLDER = 1_000_000
 FOLDER = "key_range"
@@ -29,10 +30,11 @@ class StoredFact:
         return bool(file_statuses(self.spark, f"{self.path}/_SUCCESS"))
 
     def publish(self, fact: DataFrame) -> None:
-        """Store a newly built fact."""
+        """Store a newly built fact. Its rows lie in the order of their keys, so a
+        task holds few folders and nothing is moved."""
         folder = F.floor((F.col("fact_key") - 1) / F.lit(self.rows_per_folder)).cast("int")
-        (fact.withColumn(FOLDER, folder).hint("rebalance", FOLDER)
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(FOLDER).parquet(self.path))
+        (fact.withColumn(FOLDER, folder).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(FOLDER).parquet(self.path))
 
     def stored(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -45,12 +47,14 @@ class StoredFact:
         there is one, and return the number of folders rewritten."""
         self.place_staged()
         current = outcomes.select("sk_id_curr", F.col("target").cast("int").alias("_outcome")).where("_outcome is not null")
-        changed = self.stored().join(current, "sk_id_curr").where(~F.col("_outcome").eqNullSafe(F.col("is_default")))
+        flags = self.stored().select(FOLDER, "fact_key", "sk_id_curr", "is_default").join(current, "sk_id_curr")
+        changed = write_and_read(flags.where(~F.col("_outcome").eqNullSafe(F.col("is_default"))).select(FOLDER, "fact_key", "_outcome"),
+                                 new_work_dir(self.spark, "changed-flags") + "/rows")
         folders = [r[0] for r in changed.select(FOLDER).distinct().collect()]  # one per million rows at most
         if folders:
             fact = self.stored().where(F.col(FOLDER).isin(folders))
             flag = F.coalesce("_outcome", "is_default").alias("is_default")
-            self.staged.replace(fact.join(current, "sk_id_curr", "left").select(
+            self.staged.replace(fact.join(changed.drop(FOLDER), "fact_key", "left").select(
                 *[flag if c == "is_default" else F.col(c) for c in fact.columns]))
             self.place_staged()
         return len(folders)

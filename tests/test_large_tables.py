@@ -9,6 +9,7 @@ from scorewright.functions.scorecard import V1, V2
 from scorewright.operators import keys, scoring, star
 from scorewright.plans.gated_load import GatedStore
 from scorewright.plans.layers import layers
+from scorewright.sources.stored_fact import StoredFact
 from scorewright.sources.tables import read_table
 from tests.conftest import SMALL_DIR
 
@@ -64,5 +65,12 @@ def test_bands_share_one_expression(spark):
     scores = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", None)], "scorecard string, risk_score double")
     cutoffs = {"a": scoring.Cutoffs(1.0, 2.0), "b": scoring.Cutoffs(0.0, 0.5), "c": scoring.Cutoffs(None, None)}
     banded = scoring.band_per_scorecard(scores, cutoffs)
-    assert {r.scorecard: r.risk_band for r in banded.collect()} == {"a": "Low", "b": "High", "c": "High"}
     assert plan_of(banded).count("WHEN") == plan_of(scoring.band_per_scorecard(scores, {"a": cutoffs["a"]})).count("WHEN")
+    assert {r.scorecard: r.risk_band for r in banded.collect()} == {"a": "Low", "b": "High", "c": "High"}
+
+
+def test_new_fact_is_stored_where_its_rows_lie(spark, tmp_path):
+    store = StoredFact(spark, str(tmp_path), rows_per_folder=10)
+    store.publish(spark.range(1, 21, numPartitions=4).withColumnRenamed("id", "fact_key"))
+    assert [len(list((tmp_path / "fact" / f"key_range={k}").glob("*.parquet"))) for k in (0, 1)] == [2, 2]
+    assert sorted(r.fact_key for r in store.rows().collect()) == list(range(1, 21))
