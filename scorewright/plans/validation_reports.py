@@ -30,20 +30,22 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     medians and cut-offs of the rows that had landed before it began.
 
     The months are fitted together: a row takes part in every later month, and
-    each pass over the values serves all of them.
+    each pass over the values serves all of them. What no fitted value changes is
+    computed before a row is repeated for its months.
     """
     card = scorecard_by_name(read_table(spark, data_dir, "scorecards"), ACTIVE_SCORECARD)
-    rows = silver_ops.clean(read_table(spark, data_dir, "loan_applications")).withColumn("month", utc_month("application_ts"))
-    landed = utc_month("loaded_at")
-    first = rows.agg(F.min(landed)).first()[0]
+    features = silver_ops.add_features(silver_ops.clean(read_table(spark, data_dir, "loan_applications")))
+    inputs = ["target", "debt_to_income_ratio", "employment_years", "is_employment_anomaly", *silver_ops.IMPUTED_COLUMNS]
+    rows = features.select(*inputs, utc_month("application_ts").alias("month"), utc_month("loaded_at").alias("landed"))
+    first = rows.agg(F.min("landed")).first()[0]
     months = [r.month for r in rows.select("month").distinct().collect() if first and r.month > first]
     schema = "month date, median_ext2 double, median_ext3 double"
     if not months:
         return spark.createDataFrame([], "month date, risk_band string, p_low double, p_high double, "
                                          "applicants long, defaults long, default_rate_pct double")
 
-    later = F.filter(F.array(*map(F.lit, sorted(months))), lambda m: m > landed)
-    training = rows.select(*[c for c in rows.columns if c != "month"], F.explode(later).alias("month"))
+    later = spark.createDataFrame([(m,) for m in sorted(months)], "month date")
+    training = rows.drop("month").join(F.broadcast(later), F.col("month") > F.col("landed"))
     stacked = training.select("month", F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                                            for c in silver_ops.IMPUTED_COLUMNS])).alias("kv")).select("month", "kv.*")
     medians = exact_quantiles(stacked, "value", [0.5], by=["month", "column"])
@@ -52,7 +54,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     def scored(df: DataFrame) -> DataFrame:
         df = df.join(F.broadcast(fitted), "month").withColumns({"ext_source_2": F.coalesce("ext_source_2", "median_ext2"),
                                                                 "ext_source_3": F.coalesce("ext_source_3", "median_ext3")})
-        return score(silver_ops.add_features(df), card).select("month", "target", "risk_score")
+        return score(df, card).select("month", "target", "risk_score")
 
     cuts = exact_quantiles(scored(training), "risk_score", [card.band_p_low, card.band_p_high], by=["month"])
     limits = spark.createDataFrame([(m, *cuts.get((m,), [None, None])) for m in months], "month date, p_low double, p_high double")
