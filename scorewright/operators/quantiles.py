@@ -6,12 +6,12 @@ survives a table of billions of scores. The exact path here is a distributed
 selection by histogram refinement:
 
 1. One aggregate gives, per group, the count, minimum and maximum of the
-   non-null values, and Greenwald-Khanna sketch quantiles a little below and
-   above every wanted level. The wanted order statistics follow from the
+   non-null values, and KLL sketch quantiles a little below and above every
+   wanted level. The wanted order statistics follow from the
    count: quantile p sits at position p * (n - 1), interpolated linearly
-   between ranks floor and floor + 1. The sketch's rank error is at most
-   n / accuracy, so the two sketch values bracket the wanted ranks in a
-   window that holds a small, known share of the values.
+   between ranks floor and floor + 1. The sketch's rank error is small, so the two
+   sketch values nearly always bracket the wanted ranks in a window that
+   holds a small share of the values.
 2. The next pass counts the values between the bracket windows (so the
    values below each window are known) and fetches or bins the values inside
    them. A bracket that misses its rank falls back to the whole range of the
@@ -48,8 +48,9 @@ from scorewright.operators.running import with_earlier
 DEFAULT_BINS = 1024
 DEFAULT_FETCH_LIMIT = 4096
 DEFAULT_ACCURACY = 10000
-# Bracket half-width in units of the sketch's rank error (1 / accuracy).
-BRACKET_WIDTH = 3.0
+# Bracket half-width, to be multiplied by accuracy ** -0.9. In 99 of 100 sketches
+# the rank error is below 2.3 times that.
+BRACKET_WIDTH = 5.0
 
 
 @dataclass
@@ -118,6 +119,18 @@ def _bracket_segments(g: tuple, n: int, lo: float, hi: float, wanted: dict[float
     return segs
 
 
+def same_group(rows: DataFrame, table: DataFrame, keys: list[str]) -> list[Column]:
+    """Join condition for sending a small table to the rows of its groups, where
+    NULL keys match each other.
+
+    The groups are looked up by one number, their hash, which costs a fraction of
+    a lookup by text or by several columns. The comparisons part groups with equal
+    hashes; written as an equality they would become part of the lookup.
+    """
+    found = [F.xxhash64(*[rows[k] for k in keys]) == F.xxhash64(*[table[k] for k in keys])]
+    return found + [((rows[k] >= table[k]) & (rows[k] <= table[k])) | (rows[k].isNull() & table[k].isNull()) for k in keys]
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
                     by: list[str] | None = None, bins: int = DEFAULT_BINS,
                     fetch_limit: int = DEFAULT_FETCH_LIMIT,
@@ -141,11 +154,13 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float],
     keys = by or ["_g"]
     key_fields = [f for f in base.schema.fields if f.name in keys]
 
-    delta = BRACKET_WIDTH / accuracy
+    delta = BRACKET_WIDTH * accuracy ** -0.9
     levels = sorted({min(1.0, max(0.0, x)) for p in probs for x in (p - delta, p + delta)})
+    size = min(max(accuracy, 8), 65535)  # the sizes that the sketch can have
     stats = base.groupBy(*keys).agg(F.count("_v").alias("_n"), F.min("_v").alias("_lo"),
                                     F.max("_v").alias("_hi"),
-                                    F.percentile_approx("_v", levels, accuracy).alias("_approx")).collect()
+                                    F.kll_sketch_agg_double("_v", F.lit(size)).alias("_sketch"))
+    stats = stats.withColumn("_approx", F.kll_sketch_get_quantile_double("_sketch", F.array(*map(F.lit, levels)))).drop("_sketch").collect()
 
     values: dict[tuple, float] = {}
     plan: dict[tuple, list[tuple[int, float]]] = {}
@@ -207,7 +222,7 @@ def _refine(base: DataFrame, keys: list[str], key_fields: list[T.StructField], s
     vv = F.col("_v")
     above_lo = F.when(state["_lo_open"], vv > state["_wlo"]).otherwise(vv >= state["_wlo"])
     below_hi = F.when(state["_hi_open"], vv < state["_whi"]).otherwise(vv <= state["_whi"])
-    cond = [base[k].eqNullSafe(state[k]) for k in keys] + [above_lo, below_hi]
+    cond = [above_lo, below_hi] + same_group(base, state, keys)
     joined = base.join(F.broadcast(state), cond, "inner").select(vv, "_wid", "_wlo", "_whi", "_mode")
     lo, hi, mode = F.col("_wlo"), F.col("_whi"), F.col("_mode")
     # Halving both ends keeps the width finite for values near the double range.

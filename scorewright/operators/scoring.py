@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.columns import band_from_cutoffs
 from scorewright.functions.scorecard import SCORECARD_FIELDS, SCORECARD_SCHEMA, Scorecard
-from scorewright.operators.quantiles import exact_quantiles, global_quantiles
+from scorewright.operators.quantiles import exact_quantiles, global_quantiles, same_group
 
 
 @dataclass(frozen=True)
@@ -76,5 +76,6 @@ def band_per_scorecard(scores: DataFrame, cutoffs: dict[str, Cutoffs]) -> DataFr
     its scorecard's cut-offs, which are joined by its name."""
     limits = scores.sparkSession.createDataFrame([(name, c.low, c.high) for name, c in cutoffs.items()],
                                                  "scorecard string, _low double, _high double")
-    return (scores.join(F.broadcast(limits), "scorecard", "left").select(*scores.columns, "_low", "_high")
+    joined = scores.join(F.broadcast(limits), same_group(scores, limits, ["scorecard"]), "left")
+    return (joined.select(*[scores[c] for c in scores.columns], "_low", "_high")
             .withColumn("risk_band", band_from_cutoffs("risk_score", F.col("_low"), F.col("_high"))).drop("_low", "_high"))

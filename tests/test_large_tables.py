@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scorecard import V1, V2
 from scorewright.operators import keys, scoring, star
+from scorewright.operators.quantiles import exact_quantiles, same_group
 from scorewright.plans.gated_load import GatedStore
 from scorewright.plans.layers import layers
 from scorewright.sources.stored_fact import StoredFact
@@ -69,6 +70,21 @@ def test_bands_share_one_expression(spark):
     assert {r.scorecard: r.risk_band for r in banded.collect()} == {"a": "Low", "b": "High", "c": "High"}
 
 
+def test_groups_are_looked_up_by_number(spark):
+    scores = spark.createDataFrame([("a", 1.0)], "scorecard string, risk_score double")
+    plan = plan_of(scoring.band_per_scorecard(scores, {"a": scoring.Cutoffs(1.0, 2.0)}))
+    assert "BroadcastHashJoin [xxhash64(scorecard" in plan
+
+
+def test_groups_with_equal_hashes_stay_apart(spark):
+    # A NULL adds nothing to a hash, so (NULL, x) and (x, NULL) have the same one.
+    groups = [(None, "x"), ("x", None), ("x", "x"), (None, None)]
+    rows = spark.createDataFrame([(*g, float(100 * i + k)) for i, g in enumerate(groups) for k in range(9)], "g string, h string, v double")
+    table = spark.createDataFrame(groups, "g string, h string")
+    assert rows.join(F.broadcast(table), same_group(rows, table, ["g", "h"])).count() == 36
+    assert exact_quantiles(rows, "v", [0.5], by=["g", "h"]) == {g: [100.0 * i + 4] for i, g in enumerate(groups)}
+
+
 def test_new_fact_is_stored_where_its_rows_lie(spark, tmp_path):
     store = StoredFact(spark, str(tmp_path), rows_per_folder=10)
     store.publish(spark.range(1, 21, numPartitions=4).withColumnRenamed("id", "fact_key"))
