@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from string import ascii_letters
@@ -41,6 +42,25 @@ def drops_white_space(tokenizer) -> bool:
     return encode(" a\n b ") == encode("a") + encode("b") and not encode(" \n")
 
 
+def plain_letters(tokenizer) -> dict[int, str]:
+    """What the tokenizer's model is given for each Latin letter, and for
+    ``GAP``. Empty unless words of such letters always reach the model whole,
+    letter by letter."""
+    def piece(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return pieces[0][0] if len(pieces) == 1 else ""
+
+    if not tokenizer.pre_tokenizer:
+        return {}
+    given = {c: piece(c) for c in map(chr, range(ord("A"), 0x180)) if c.isalpha()}
+    given = {c: p for c, p in given.items() if p}
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    if not piece(GAP) or piece("".join(given)) != "".join(given.values()) or any(set(s) <= given.keys() for s in special):
+        return {}
+    return str.maketrans(given | {GAP: piece(GAP)})
+
+
 def words_of(texts: pa.Array, split: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words, the word number of every position, and each text's
     first position (one more at the end). Only ASCII white space separates
@@ -66,14 +86,21 @@ class WordEncoder:
     For tokenizers that drop white space the ids of a text are those of its
     words in order, so each distinct word goes through the library once. A
     punctuation mark after a plain letter counts as a word of its own if the
-    tokenizer always parts the two.
+    tokenizer always parts the two. Words of Latin letters go straight to the
+    tokenizer's model, as normalizing and parting them costs more than merging.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
+
         self.split = drops_white_space(self.tokenizer)
         self.known: dict[str, bytes] = {}
         self.marks = {"": b""}
+        self.letters = plain_letters(self.tokenizer) if self.split else {}
+        self.is_plain = re.compile(f"[{''.join(chr(c) for c in self.letters if chr(c) != GAP)}]+" if self.letters else r"(?!)").fullmatch
+        self.model = type(self.tokenizer)(self.tokenizer.model)
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
         if self.split and self.tokenizer.pre_tokenizer:
             added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
             parted = [m for m in ".,;:!?" if m not in added and len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a" + m)) == 2]
@@ -83,16 +110,26 @@ class WordEncoder:
         """The ids of every word, from one call for each."""
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _joined(self, words: list[str]) -> list[bytes]:
+    @staticmethod
+    def _parted(tokenizer, text: str, gap: str, n: int) -> list[bytes] | None:
+        """The ids of ``n`` words between which ``gap`` stands, unless they
+        cannot be told apart."""
+        ids, gap = (np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast([text, gap], add_special_tokens=False))
+        gaps = np.flatnonzero(ids == gap[0]) if len(gap) == 1 else gap
+        if len(gap) != 1 or len(gaps) != n - 1:
+            return None
+        data, edges = ids.tobytes(), [-4, *(4 * gaps).tolist(), 4 * len(ids)]
+        return [data[a + 4:b] for a, b in zip(edges, edges[1:])]
+
+    def _joined(self, words: list[str], plain: bool) -> list[bytes]:
         """The ids of every word, from one text in which a control character
         stands between words. This costs less than a call for each word."""
-        if not any(GAP in w for w in words):
-            ids, gap = (np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in (f" {GAP} ".join(words), GAP))
-            gaps = np.flatnonzero(ids == gap[0]) if len(gap) == 1 else gap
-            if len(gap) == 1 and len(gaps) == len(words) - 1:
-                data, edges = ids.tobytes(), [-4, *(4 * gaps).tolist(), 4 * len(ids)]
-                return [data[a + 4:b] for a, b in zip(edges, edges[1:])]
-        return self._each(words)
+        text, found = f" {GAP} ".join(words), None
+        if plain:
+            found = self._parted(self.model, text.translate(self.letters), self.letters[ord(GAP)], len(words))
+        elif text.count(GAP) == len(words) - 1:
+            found = self._parted(self.tokenizer, text, GAP, len(words))
+        return found or self._each(words)
 
     def _codes(self, words: list[str]) -> list[bytes]:
         if not self.split:
@@ -100,9 +137,11 @@ class WordEncoder:
         marks = [w[-1] if w[-1] in self.marks and w[-2:-1] in LETTERS else "" for w in words]
         words = [w[:-1] if m else w for w, m in zip(words, marks)]
         missing = [w for w in dict.fromkeys(words) if w not in self.known]
-        new = {}
-        for i in range(0, len(missing), 1000):
-            new.update(zip(missing[i:i + 1000], self._joined(missing[i:i + 1000])))
+        new, plain = {}, [w for w in missing if self.is_plain(w)]
+        others = set(missing).difference(plain)
+        for group in (plain, list(others)):
+            for i in range(0, len(group), 1000):
+                new.update(zip(group[i:i + 1000], self._joined(group[i:i + 1000], group is plain)))
         codes = [(new[w] if w in new else self.known[w]) + self.marks[m] for w, m in zip(words, marks)]
         # Frequent words come early and stay; once the memory is full, rare ones are encoded each time.
         if len(self.known) < REMEMBERED_WORDS:

@@ -79,6 +79,17 @@ def test_ids_of_odd_words():
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library_ids(t) for t in texts]
 
 
+def test_latin_words_go_straight_to_the_model():
+    # Made-up words of all Latin letters that have one code point.
+    letters, rng = [c for c in map(chr, range(65, 0x180)) if c.isalpha() and c != "\u0130"], random.Random(3)
+    words = ["".join(rng.choices(letters, k=rng.randrange(1, 12))) for _ in range(3000)] + ["Stra\u00dfe", "THE", "s", "ll"]
+    want = [library_ids(w) for w in words]
+    encoder = WordEncoder(SPEC)
+    encoder.tokenizer = None
+    ids, offsets = encoder.encode(pa.array(words))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
+
+
 def check_packing(rows, documents, size, end_id):
     """Every id once, in order, in sequences without gaps or overflow."""
     pieces, sequences = {}, {}
